@@ -14,7 +14,8 @@ from ledgerlens.plans import reports as R
 from ledgerlens.sources.ledger import Ledger, as_ledger
 
 DEC = "decimal(38,0)"
-ZERO = F.lit(0).cast(DEC)
+def _zero():
+    return F.lit(0).cast(DEC)
 
 
 def share_movements(ledger: Ledger) -> DataFrame:
@@ -24,8 +25,8 @@ def share_movements(ledger: Ledger) -> DataFrame:
     """
     t = ledger.distinct(select_transfers(ledger.tokens, ledger.cfg.pool))
     sides = F.array(
-        F.struct(F.col("to_address").alias("holder"), F.col("value").alias("received"), ZERO.alias("sent")),
-        F.struct(F.col("from_address").alias("holder"), ZERO.alias("received"), F.col("value").alias("sent")),
+        F.struct(F.col("to_address").alias("holder"), F.col("value").alias("received"), _zero().alias("sent")),
+        F.struct(F.col("from_address").alias("holder"), _zero().alias("received"), F.col("value").alias("sent")),
     )
     m = t.select("block_time", F.explode(sides).alias("m")).select("block_time", "m.*")
     return m.where(F.col("holder") != F.lit(ZERO_ADDRESS))
@@ -67,8 +68,8 @@ def _pool_token_balance_daily(ledger: Ledger, token: bytes, decimals: int, unit:
     pool = F.lit(ledger.cfg.pool)
     t = ledger.distinct(select_touching(ledger.tokens, token, ledger.cfg.pool))
     daily = t.groupBy(utc_date("block_time").alias("day")).agg(
-        F.sum(F.when(F.col("to_address") == pool, F.col("value")).otherwise(ZERO)).cast(DEC).alias("i"),
-        F.sum(F.when(F.col("from_address") == pool, F.col("value")).otherwise(ZERO)).cast(DEC).alias("o"),
+        F.sum(F.when(F.col("to_address") == pool, F.col("value")).otherwise(_zero())).cast(DEC).alias("i"),
+        F.sum(F.when(F.col("from_address") == pool, F.col("value")).otherwise(_zero())).cast(DEC).alias("o"),
         F.count(F.lit(1)).alias("transfers"),
     ).withColumn("n", (F.col("i") - F.col("o")).cast(DEC))
     daily = running_total(daily, "day", "n", "b")
@@ -104,8 +105,8 @@ def pool_counterparties(spark: SparkSession, source) -> DataFrame:
     to_pool = F.col("to_address") == pool
     cp = t.select(
         F.when(to_pool, F.col("from_address")).otherwise(F.col("to_address")).alias("counterparty"),
-        F.when(to_pool, F.col("value")).otherwise(ZERO).alias("to_pool"),
-        F.when(to_pool, ZERO).otherwise(F.col("value")).alias("from_pool"),
+        F.when(to_pool, F.col("value")).otherwise(_zero()).alias("to_pool"),
+        F.when(to_pool, _zero()).otherwise(F.col("value")).alias("from_pool"),
         "block_time",
     )
     d = ledger.cfg.stable_decimals
@@ -126,8 +127,8 @@ def redemption_backlog_by_account(spark: SparkSession, source) -> DataFrame:
     ev = R.redeemer_events(ledger).where(F.col("topic1").isNotNull() & F.col("topic2").isNotNull())
     is_in = F.col("event_type") == "inflow"
     agg = ev.groupBy("holder").agg(
-        F.sum(F.when(is_in, F.col("amount")).otherwise(ZERO)).cast(DEC).alias("q"),
-        F.sum(F.when(is_in, ZERO).otherwise(F.col("amount"))).cast(DEC).alias("w"),
+        F.sum(F.when(is_in, F.col("amount")).otherwise(_zero())).cast(DEC).alias("q"),
+        F.sum(F.when(is_in, _zero()).otherwise(F.col("amount"))).cast(DEC).alias("w"),
         F.count_if(is_in).alias("requests"),
         F.count_if(~is_in).alias("withdrawals"),
         F.max("block_time").alias("last_event_at"),

@@ -17,7 +17,8 @@ from ledgerlens.plans.holders import qualifying_deposits
 from ledgerlens.sources.ledger import Ledger, as_ledger
 
 DEC = "decimal(38,0)"
-ZERO = F.lit(0).cast(DEC)
+def _zero():
+    return F.lit(0).cast(DEC)
 
 
 def loans(ledger: Ledger) -> DataFrame:
@@ -28,7 +29,7 @@ def loans(ledger: Ledger) -> DataFrame:
     )
     coll = R.mint_collateral(ledger).select("nft_id", "collateral_units")
     return opened.join(coll, "nft_id", "left").withColumn(
-        "collateral_units", F.coalesce("collateral_units", ZERO)
+        "collateral_units", F.coalesce("collateral_units", _zero())
     )
 
 
@@ -65,7 +66,7 @@ def loan_lifecycle(spark: SparkSession, source) -> DataFrame:
     return j.select(
         "nft_id", "opened_at",
         scale_amount("collateral_units", cfg.collateral_decimals).alias("collateral_btc"),
-        scale_amount(F.coalesce("paid_units", ZERO), cfg.stable_decimals).alias("paid_usdc"),
+        scale_amount(F.coalesce("paid_units", _zero()), cfg.stable_decimals).alias("paid_usdc"),
         F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
         e.alias("early_repaid_at"), d.alias("defaulted_at"), status.alias("status"),
     )
@@ -103,7 +104,7 @@ def loan_book_daily(spark: SparkSession, source) -> DataFrame:
     j = spine.join(opened, "day", "left").join(closed, "day", "left").join(ended, "day", "left").fillna(
         0, ["opened", "closed", "ended"]
     )
-    j = j.withColumn("oc", F.coalesce("oc", ZERO)).withColumn("ec", F.coalesce("ec", ZERO))
+    j = j.withColumn("oc", F.coalesce("oc", _zero())).withColumn("ec", F.coalesce("ec", _zero()))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return j.select(
         "day", F.col("opened").cast("bigint"), F.col("closed").cast("bigint"),
@@ -129,15 +130,15 @@ def distinct_defaults(spark: SparkSession, source) -> DataFrame:
     coll = select_transfers(ledger.tokens, cfg.collateral).join(mints.select("tx_hash").distinct(), "tx_hash", "left_semi")
     per_tx = ledger.distinct(coll).groupBy("tx_hash").agg(
         (
-            F.sum(F.when(F.col("to_address") == pool, F.col("value")).otherwise(ZERO))
-            - F.sum(F.when(F.col("from_address") == pool, F.col("value")).otherwise(ZERO))
+            F.sum(F.when(F.col("to_address") == pool, F.col("value")).otherwise(_zero()))
+            - F.sum(F.when(F.col("from_address") == pool, F.col("value")).otherwise(_zero()))
         ).cast(DEC).alias("net")
     )
     net = mints.join(per_tx, "tx_hash", "inner").groupBy("nft_id").agg(F.sum("net").cast(DEC).alias("net"))
     j = first.join(counts, "nft_id", "left").join(net, "nft_id", "left")
     return j.select(
         "nft_id", "first_default_at", "first_default_tx", "default_calls",
-        scale_amount(F.coalesce("net", ZERO), cfg.collateral_decimals).alias("net_collateral_btc"),
+        scale_amount(F.coalesce("net", _zero()), cfg.collateral_decimals).alias("net_collateral_btc"),
     )
 
 
@@ -158,7 +159,7 @@ def total_repaid_daily(spark: SparkSession, source) -> DataFrame:
     day = F.date_trunc("day", "block_time").alias("day")
     pd = R.stable_inflows(ledger).where("is_paydown").groupBy(day).agg(F.sum("value").cast(DEC).alias("p"))
     er = early_repay_payments(ledger).groupBy(day).agg(F.sum("value").cast(DEC).alias("e"))
-    j = pd.join(er, "day", "full").withColumn("p", F.coalesce("p", ZERO)).withColumn("e", F.coalesce("e", ZERO))
+    j = pd.join(er, "day", "full").withColumn("p", F.coalesce("p", _zero())).withColumn("e", F.coalesce("e", _zero()))
     j = j.withColumn("t", (F.col("p") + F.col("e")).cast(DEC))
     j = running_total(j, "day", "t", "c")
     return j.select(
@@ -190,7 +191,7 @@ def protocol_summary_monthly(spark: SparkSession, source) -> DataFrame:
     for p in parts[1:]:
         j = j.join(p, "month", "full")
     sd, hd = cfg.stable_decimals, cfg.share_decimals
-    z = lambda c: F.coalesce(F.col(c), ZERO)
+    z = lambda c: F.coalesce(F.col(c), _zero())
     return j.select(
         "month",
         scale_amount(z("deposits"), sd).alias("deposits_usdc"),
@@ -215,7 +216,7 @@ def pool_apr_calendar(spark: SparkSession, source) -> DataFrame:
     days = pay.select("day").unionByName(net.select("day"))
     spine = calendar_spine(days, "day")
     j = spine.join(pay, "day", "left").join(net, "day", "left")
-    j = j.withColumn("pay_units", F.coalesce("pay_units", ZERO)).withColumn("net_units", F.coalesce("net_units", ZERO))
+    j = j.withColumn("pay_units", F.coalesce("pay_units", _zero())).withColumn("net_units", F.coalesce("net_units", _zero()))
     j = running_total(j, "day", "net_units", "supply_units")
     j = trailing_sum(j, "day", "pay_units", "window_units", R.BUFFER_ROWS)
     j = j.withColumn("buffer_units", fee_buffer("window_units", R.BUFFER_SHARE)).withColumn(

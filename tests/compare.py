@@ -51,7 +51,11 @@ def assert_same_rows(spark_rows, cols, oracle_rows, key=None, ordered=False):
     want = [tuple(norm(v) for v in r) for r in oracle_rows]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if not ordered:
-        idx = [cols.index(k) for k in (key or cols)]
+        # Sort on the exact columns first so float noise cannot reorder rows.
+        sample = got[0] if got else ()
+        exact = [i for i, x in enumerate(sample) if not isinstance(x, float)]
+        rest = [i for i in range(len(cols)) if i not in exact]
+        idx = [cols.index(k) for k in key] if key else exact + rest
         sk = lambda r: tuple((x is None, str(x)) for x in (r[i] for i in idx))
         got, want = sorted(got, key=sk), sorted(want, key=sk)
     for g, w in zip(got, want):
