@@ -59,11 +59,11 @@ class Ledger:
     carry redelivered copies, which every report removes after its filters.
     """
 
-    txs: DataFrame
-    logs: DataFrame
-    tokens: DataFrame
-    nfts: DataFrame
-    registry: DataFrame
+    txs: DataFrame | None
+    logs: DataFrame | None
+    tokens: DataFrame | None
+    nfts: DataFrame | None
+    registry: DataFrame | None
     unique_events: bool = False
     config: ProtocolConfig | None = field(default=None)
 
@@ -75,7 +75,10 @@ class Ledger:
 
     @property
     def spark(self) -> SparkSession:
-        return self.txs.sparkSession
+        for df in (self.txs, self.logs, self.tokens, self.nfts, self.registry):
+            if df is not None:
+                return df.sparkSession
+        return SparkSession.active()
 
     def distinct(self, events: DataFrame) -> DataFrame:
         """One row per (tx_hash, log_index).
