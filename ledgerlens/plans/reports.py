@@ -137,12 +137,21 @@ def deposits_daily(spark: SparkSession, source) -> DataFrame:
     payment n times; calls lacking either leg add nothing.
     """
     ledger = as_ledger(spark, source)
-    dec = ledger.cfg.stable_decimals
+    return finish_deposits(deposit_days(ledger), ledger.cfg)
+
+
+def deposit_days(ledger: Ledger) -> DataFrame:
+    """Per day with pairs: paired deposit value ``v`` and pair count."""
     legs = deposit_calls(ledger).where(F.col("pairs") > 0)
-    daily = legs.groupBy(bucket_time("block_time", "day").alias("time_period")).agg(
+    return legs.groupBy(bucket_time("block_time", "day").alias("time_period")).agg(
         F.sum("paired_value").cast(DEC).alias("v"), F.sum("pairs").alias("deposit_count")
     )
-    daily = running_total(daily, "time_period", "v", "cv")
+
+
+def finish_deposits(days: DataFrame, cfg) -> DataFrame:
+    """Scaled daily and cumulative deposits, newest day first."""
+    dec = cfg.stable_decimals
+    daily = running_total(days, "time_period", "v", "cv")
     out = daily.select(
         "time_period",
         scale_amount("v", dec).alias("total_usdc_deposited"),
@@ -280,8 +289,13 @@ def redemption_queue_daily(spark: SparkSession, source) -> DataFrame:
     """Daily shares entering and leaving the queue, the running backlog from
     the start block, and backlog over the day's withdrawals as days-to-clear."""
     ledger = as_ledger(spark, source)
-    d = ledger.cfg.share_decimals
-    daily = running_balance(redemption_flows(ledger), "day", "in_units", "out_units", "backlog_units")
+    return finish_redemption_queue(redemption_flows(ledger), ledger.cfg)
+
+
+def finish_redemption_queue(flows: DataFrame, cfg) -> DataFrame:
+    """Running backlog and days-to-clear over daily flows (one row per day)."""
+    d = cfg.share_decimals
+    daily = running_balance(flows, "day", "in_units", "out_units", "backlog_units")
     out = daily.select(
         "day",
         scale_amount("in_units", d).alias("volume_deposited"),
@@ -324,13 +338,17 @@ def daily_payments(ledger: Ledger) -> DataFrame:
     )
 
 
-def daily_supply(ledger: Ledger) -> DataFrame:
-    """Net supply change per day with share transfers, and the running supply."""
-    daily = share_transfer_events(ledger).groupBy(bucket_time("block_time", "day").alias("day")).agg(
+def daily_supply_changes(ledger: Ledger) -> DataFrame:
+    """Net supply change and share-transfer count per day."""
+    return share_transfer_events(ledger).groupBy(bucket_time("block_time", "day").alias("day")).agg(
         F.sum("supply_change").cast(DEC).alias("net_units"),
         F.count(F.lit(1)).alias("transfer_events"),
     )
-    return running_total(daily, "day", "net_units", "supply_units")
+
+
+def daily_supply(ledger: Ledger) -> DataFrame:
+    """Net supply change per day with share transfers, and the running supply."""
+    return running_total(daily_supply_changes(ledger), "day", "net_units", "supply_units")
 
 
 def rolling_buffer(ledger: Ledger) -> DataFrame:

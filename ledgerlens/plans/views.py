@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import scale_amount
+from ledgerlens.operators.series import running_total
 from ledgerlens.operators.topk import latest_n
 from ledgerlens.plans import reports as R
 from ledgerlens.sources.ledger import as_ledger
@@ -77,8 +78,13 @@ def loan_collateral_size(spark: SparkSession, source) -> DataFrame:
 def share_supply_daily(spark: SparkSession, source) -> DataFrame:
     """Daily net share supply change and supply after the day."""
     ledger = as_ledger(spark, source)
-    d = ledger.cfg.share_decimals
-    s = R.daily_supply(ledger)
+    return finish_share_supply(R.daily_supply_changes(ledger), ledger.cfg)
+
+
+def finish_share_supply(changes: DataFrame, cfg) -> DataFrame:
+    """Scaled net change and running supply over daily changes."""
+    d = cfg.share_decimals
+    s = running_total(changes, "day", "net_units", "supply_units")
     return s.select(
         "day", scale_amount("net_units", d).alias("net_change_tokens"),
         scale_amount("supply_units", d).alias("total_supply_tokens"),
