@@ -103,28 +103,39 @@ def principal_share(values: DataFrame) -> tuple[float | None, int]:
     return row["share"], row["n"]
 
 
+def learned_share(share: float | None) -> float:
+    """The share used for valuation: the learned median clamped to (0, 1],
+    or 1 when nothing could be learned (every paid unit counted as principal,
+    the smallest payoff the payments allow)."""
+    return 1.0 if share is None or share <= 0 else min(float(share), 1.0)
+
+
+def value_open_loans(values: DataFrame, share: float, support: int) -> DataFrame:
+    """Per open loan in ``values``: principal, paid, and the early payoff and
+    remaining pay-downs implied by the principal share ``share``."""
+    p, paid = F.col("principal_usdc"), F.col("paid_usdc")
+    # greatest() skips NULLs, so an unknown principal is kept NULL explicitly.
+    payoff = F.when(p.isNotNull(), F.greatest(F.least(p - F.lit(share) * paid, p), F.lit(0.0)))
+    return values.where(F.col("status") == "open").select(
+        "nft_id", "payments", "paid_usdc", "principal_usdc",
+        payoff.alias("est_payoff_usdc"),
+        (payoff / F.lit(share)).alias("est_still_due_usdc"),
+        F.lit(share).alias("principal_share"),
+        F.lit(support).cast("bigint").alias("learned_from_loans"),
+    )
+
+
 def open_loan_outlook(spark: SparkSession, source) -> DataFrame:
     """Per open loan: principal, paid, and the estimated early payoff and
     remaining pay-downs, with the learned principal share and its support.
 
     A loan whose principal is unknown (no stablecoin left the pool when it
-    was minted) has NULL estimates.  When no early-repaid loan has
-    pay-downs to learn from, the share is taken as 1: every paid unit
-    counted as principal, the smallest payoff the payments allow.
+    was minted) has NULL estimates.
     """
     ledger = as_ledger(spark, source)
     values = loan_values(spark, ledger).cache()
     share, support = principal_share(values)
-    learned = 1.0 if share is None or share <= 0 else min(float(share), 1.0)
-    p, paid = F.col("principal_usdc"), F.col("paid_usdc")
-    payoff = F.greatest(F.least(p - F.lit(learned) * paid, p), F.lit(0.0))
-    return values.where(F.col("status") == "open").select(
-        "nft_id", "payments", "paid_usdc", "principal_usdc",
-        payoff.alias("est_payoff_usdc"),
-        (payoff / F.lit(learned)).alias("est_still_due_usdc"),
-        F.lit(learned).alias("principal_share"),
-        F.lit(support).cast("bigint").alias("learned_from_loans"),
-    )
+    return value_open_loans(values, learned_share(share), support)
 
 
 def ledger_now(ledger: Ledger) -> F.Column:

@@ -21,7 +21,7 @@ the probability is NULL.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -95,7 +95,9 @@ def loan_features(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def _fit(train: DataFrame):
+def fit_default_model(train: DataFrame) -> PipelineModel:
+    """Standardise the feature columns and fit the ridge logistic regression
+    on rows with a 0/1 ``label``; the model adds a ``probability`` vector."""
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep")
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=RIDGE, elasticNetParam=0.0,
@@ -113,7 +115,7 @@ def loan_default_risk_scores(spark: SparkSession, source) -> DataFrame:
     n, k = int(stats["n"]), int(stats["k"])
     open_loans = feats.where(F.col("status") == "open")
     if 0 < k < n:
-        scored = _fit(train).transform(open_loans).withColumn(
+        scored = fit_default_model(train).transform(open_loans).withColumn(
             "default_probability", vector_to_array("probability")[1]
         )
         method = "logistic_regression"
