@@ -92,3 +92,23 @@ def redemption_wait_measured(spark: SparkSession, source) -> DataFrame:
         F.when(red > 0, F.col("wsum") / red.cast("double")).alias("mean_wait_days"),
         F.when((red > 0) & (red >= F.col("amount")), F.col("last_out")).alias("fully_redeemed_at"),
     )
+
+
+def redemption_wait_daily(spark: SparkSession, source) -> DataFrame:
+    """Per UTC day of request: how many redemption requests were made, how
+    many have been redeemed in part or in full, the share-weighted mean of
+    their measured waits and an approximate 90th percentile of the per-request
+    mean wait.  The percentile uses a bounded-memory sketch per day, so a day
+    holding a large share of all requests still fits one task's memory."""
+    w = redemption_wait_measured(spark, source)
+    red = F.col("redeemed").cast("double")
+    waited = F.col("mean_wait_days").isNotNull()
+    daily = w.groupBy(F.to_date("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(waited, F.lit(1))).alias("redeemed_requests"),
+        F.sum("amount").alias("requested_shares"),
+        F.sum("redeemed").alias("redeemed_shares"),
+        (F.sum(F.when(waited, red * F.col("mean_wait_days"))) / F.sum(F.when(waited, red))).alias("mean_wait_days"),
+        F.percentile_approx("mean_wait_days", 0.9, 10000).alias("p90_wait_days"),
+    )
+    return daily.orderBy("day")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.fifo import fifo_match
 from ledgerlens.operators.graph import connected_components, shortest_hops
-from ledgerlens.plans import approx
+from ledgerlens.plans import approx, matching
 from tests.compare import LEDGER_TABLES
 
 
@@ -174,3 +174,29 @@ def test_deposit_quantiles_within_rank_error(spark, request, folder):
     for r in rows:
         assert r["payments"] > 0
         assert r["p50"] <= r["p90"] <= r["p99"]
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_redemption_wait_daily_matches_per_request_waits(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    per_request = matching.redemption_wait_measured(spark, path).collect()
+    days = {}
+    for r in per_request:
+        days.setdefault(r["requested_at"].date(), []).append(r)
+    got = {r["day"]: r for r in matching.redemption_wait_daily(spark, path).collect()}
+    assert got.keys() == days.keys()
+    for day, rs in days.items():
+        g = got[day]
+        waited = [r for r in rs if r["mean_wait_days"] is not None]
+        assert g["requests"] == len(rs)
+        assert g["redeemed_requests"] == len(waited)
+        assert math.isclose(g["requested_shares"], sum(r["amount"] for r in rs), rel_tol=1e-9)
+        if not waited:
+            assert g["mean_wait_days"] is None and g["p90_wait_days"] is None
+            continue
+        weight = sum(r["redeemed"] for r in waited)
+        mean = sum(r["redeemed"] * r["mean_wait_days"] for r in waited) / weight
+        assert math.isclose(g["mean_wait_days"], mean, rel_tol=1e-9, abs_tol=1e-12)
+        # With far fewer values than the sketch's accuracy the percentile is exact.
+        waits = sorted(r["mean_wait_days"] for r in waited)
+        assert g["p90_wait_days"] == waits[math.ceil(0.9 * len(waits)) - 1]
