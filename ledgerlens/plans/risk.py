@@ -25,7 +25,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import scale_amount
@@ -132,3 +132,102 @@ def loan_default_risk_scores(spark: SparkSession, source) -> DataFrame:
         F.lit(n).cast("bigint").alias("trained_on_loans"),
         F.lit(k).cast("bigint").alias("trained_defaults"),
     ).orderBy(F.col("default_probability").desc_nulls_last(), "nft_id")
+
+
+def ledger_before(ledger: Ledger, t) -> Ledger:
+    """The ledger as it stood just before time ``t``: every chain table keeps
+    only rows with ``block_time < t``, a filter the Parquet scans push down."""
+    def keep(df: DataFrame | None) -> DataFrame | None:
+        return None if df is None else df.where(F.col("block_time") < F.lit(t).cast("timestamp"))
+
+    return Ledger(
+        txs=keep(ledger.txs), logs=keep(ledger.logs), tokens=keep(ledger.tokens), nfts=keep(ledger.nfts),
+        registry=ledger.registry, unique_events=ledger.unique_events, config=ledger.cfg,
+    )
+
+
+def backtest_cutoff(spark: SparkSession, source, train_share: float = 0.5):
+    """The moment by which ``train_share`` of all closed loans had closed (an
+    approximate quantile of close times, fetched as one value), or None when
+    no loan has closed."""
+    ledger = as_ledger(spark, source)
+    closed = loan_lifecycle(spark, ledger).select(F.least("early_repaid_at", "defaulted_at").alias("closed_at"))
+    return closed.where(F.col("closed_at").isNotNull()).agg(
+        F.timestamp_micros(F.percentile_approx(F.unix_micros("closed_at"), train_share, 10000)).alias("t")
+    ).first()["t"]
+
+
+def scored_as_of(spark: SparkSession, ledger: Ledger, t) -> DataFrame:
+    """Loans open just before ``t``, scored by a model trained only on loans
+    closed before ``t``, with how each loan ended on the whole ledger."""
+    scores = loan_default_risk_scores(spark, ledger_before(ledger, t)).select(
+        "nft_id", "default_probability", "method", "trained_on_loans", "trained_defaults"
+    )
+    ended = loan_lifecycle(spark, ledger).select("nft_id", F.col("status").alias("outcome"))
+    return scores.join(ended, "nft_id", "left")
+
+
+BACKTEST_SCHEMA = (
+    "as_of timestamp, method string, trained_on_loans bigint, trained_defaults bigint, scored_loans bigint, "
+    "held_out_loans bigint, held_out_defaults bigint, brier_score double, base_rate_brier_score double, auc double"
+)
+
+
+def loan_default_backtest(spark: SparkSession, source, train_share: float = 0.5) -> DataFrame:
+    """How well the default-risk model ranks loans on history it never saw.
+
+    The cut-off is the moment by which ``train_share`` of the closed loans
+    had closed.  The model is trained on the ledger before the cut-off and
+    scores the loans open at that moment; those that closed later (defaulted
+    or repaid) are the held-out set.  One row: the cut-off, training and
+    held-out sizes, the Brier score of the predictions beside that of always
+    predicting the training default rate, and the area under the ROC curve
+    (NULL unless the held-out loans hold both outcomes).  No rows when no
+    loan has closed.
+
+    The AUC needs no global row sort: held-out loans are grouped by predicted
+    probability, a running sum over the distinct probabilities gives each
+    group the negatives below it, and every held-out default then counts
+    those plus half the negatives tied with it.
+    """
+    ledger = as_ledger(spark, source)
+    t = backtest_cutoff(spark, ledger, train_share)
+    if t is None:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    s = scored_as_of(spark, ledger, t)
+    held = F.col("outcome").isin("defaulted", "repaid")
+    y = (F.col("outcome") == "defaulted").cast("double")
+    per_p = s.where(held).groupBy("default_probability").agg(F.sum(F.lit(1.0) - y).alias("neg"))
+    below = Window.orderBy("default_probability").rowsBetween(Window.unboundedPreceding, -1)
+    beaten = per_p.select(
+        "default_probability",
+        (F.coalesce(F.sum("neg").over(below), F.lit(0.0)) + F.lit(0.5) * F.col("neg")).alias("beaten"),
+    )
+    s = s.join(beaten, "default_probability", "left")
+    rate = F.col("trained_defaults") / F.col("trained_on_loans")
+    pos = held & (F.col("outcome") == "defaulted")
+    agg = s.agg(
+        F.count(F.lit(1)).alias("scored_loans"),
+        F.first("method", ignorenulls=True).alias("method"),
+        F.max("trained_on_loans").alias("trained_on_loans"),
+        F.max("trained_defaults").alias("trained_defaults"),
+        F.count(F.when(held, F.lit(1))).alias("held_out_loans"),
+        F.count(F.when(pos, F.lit(1))).alias("held_out_defaults"),
+        F.avg(F.when(held, F.pow(F.col("default_probability") - y, 2))).alias("brier_score"),
+        F.avg(F.when(held, F.pow(rate - y, 2))).alias("base_rate_brier_score"),
+        F.sum(F.when(pos, F.col("beaten"))).alias("wins"),
+    )
+    negatives = F.col("held_out_loans") - F.col("held_out_defaults")
+    auc = F.when((F.col("held_out_defaults") > 0) & (negatives > 0),
+                 F.col("wins") / (F.col("held_out_defaults") * negatives))
+    return agg.select(
+        F.lit(t).cast("timestamp").alias("as_of"),
+        "method",
+        F.coalesce("trained_on_loans", F.lit(0)).cast("bigint").alias("trained_on_loans"),
+        F.coalesce("trained_defaults", F.lit(0)).cast("bigint").alias("trained_defaults"),
+        F.col("scored_loans").cast("bigint"),
+        F.col("held_out_loans").cast("bigint"),
+        F.col("held_out_defaults").cast("bigint"),
+        "brier_score", "base_rate_brier_score",
+        auc.alias("auc"),
+    )

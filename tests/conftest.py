@@ -48,3 +48,8 @@ def odd_dir():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="ledgerlens-run-")
+
+
+@pytest.fixture(scope="session")
+def sf_medium():
+    return os.path.join(data_root(), "sf0.1")

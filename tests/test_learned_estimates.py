@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import loans, outlook, risk
+from ledgerlens.sources.ledger import as_ledger
 
 VALUES_SCHEMA = (
     "nft_id long, status string, payments bigint, paid_usdc double, "
@@ -132,3 +133,47 @@ def test_whole_ledger_estimates(spark, request, folder):
     assert all(p is None or 0.0 <= p <= 1.0 for p in probs)
     known = [p for p in probs if p is not None]
     assert known == sorted(known, reverse=True)
+
+
+def _pairwise_auc(held):
+    """Share of (default, repaid) pairs ranked right; ties count half."""
+    pos = [p for p, y in held if y == 1.0]
+    neg = [p for p, y in held if y == 0.0]
+    if not pos or not neg:
+        return None
+    wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    return wins / (len(pos) * len(neg))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir", "sf_medium"])
+@pytest.mark.parametrize("share", [0.3, 0.5])
+def test_backtest_matches_pairwise_count(spark, request, folder, share):
+    path = request.getfixturevalue(folder)
+    t = risk.backtest_cutoff(spark, path, share)
+    got = risk.loan_default_backtest(spark, path, share).collect()
+    assert len(got) == 1
+    g = got[0]
+    assert g["as_of"] == t
+    life = loans.loan_lifecycle(spark, path).collect()
+    closes = [min(x for x in (r["early_repaid_at"], r["defaulted_at"]) if x is not None)
+              for r in life if r["status"] != "open"]
+    # Only loans that closed before the cut-off train the model.
+    assert g["trained_on_loans"] == sum(1 for c in closes if c < t)
+    # Loans open at the cut-off are the ones scored; nothing later leaks in.
+    opened_before = {int(r["nft_id"]) for r in life if r["opened_at"] < t}
+    closed_before = {int(r["nft_id"]) for r in life if r["status"] != "open"
+                     and min(x for x in (r["early_repaid_at"], r["defaulted_at"]) if x is not None) < t}
+    scored = risk.scored_as_of(spark, as_ledger(spark, path), t).collect()
+    assert {int(r["nft_id"]) for r in scored} == opened_before - closed_before
+    held = [(r["default_probability"], 1.0 if r["outcome"] == "defaulted" else 0.0)
+            for r in scored if r["outcome"] in ("defaulted", "repaid")]
+    assert g["held_out_loans"] == len(held)
+    assert g["held_out_defaults"] == sum(y for _, y in held)
+    if held:
+        brier = sum((p - y) ** 2 for p, y in held) / len(held)
+        assert math.isclose(g["brier_score"], brier, rel_tol=1e-9, abs_tol=1e-12)
+    want = _pairwise_auc(held)
+    if want is None:
+        assert g["auc"] is None
+    else:
+        assert math.isclose(g["auc"], want, rel_tol=1e-9)
