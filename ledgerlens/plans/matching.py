@@ -14,6 +14,9 @@ from ledgerlens.plans import reports as R
 from ledgerlens.sources.ledger import as_ledger
 
 DEC = "decimal(38,0)"
+# Block-number span of one chunk of a holder's events in the FIFO matching
+# (about a day of blocks at two-second block times).
+BLOCKS_PER_CHUNK = 50_000
 
 
 def wallet_link_components(spark: SparkSession, source) -> DataFrame:
@@ -69,7 +72,8 @@ def redemption_wait_measured(spark: SparkSession, source) -> DataFrame:
     ev = ev.withColumn("event_id", F.struct("block_number", "tx_hash", "log_index")).withColumn(
         "is_inflow", F.col("event_type") == "inflow"
     )
-    pairs = fifo_match(ev, "holder", ["block_number", "tx_hash", "log_index"])
+    chunk = F.floor(F.col("block_number") / F.lit(BLOCKS_PER_CHUNK))
+    pairs = fifo_match(ev, "holder", ["block_number", "tx_hash", "log_index"], chunk)
     outs = ev.where(~F.col("is_inflow")).select(F.col("event_id").alias("out_id"), F.col("block_time").alias("out_time"))
     pairs = pairs.join(outs, "out_id")
     wait_days = (F.unix_micros("out_time") - F.unix_micros("in_time")) / F.lit(86400e6)

@@ -1,6 +1,7 @@
 """FIFO matching, graph search and sketches against brute-force versions."""
 
 import math
+import random
 from collections import defaultdict, deque
 
 import duckdb
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.fifo import fifo_match
 from ledgerlens.operators.graph import connected_components, shortest_hops
-from ledgerlens.plans import approx, matching
+from ledgerlens.plans import approx, matching, reference_sql
+from ledgerlens.sources.ledger import as_ledger
 from tests.compare import LEDGER_TABLES
 
 
@@ -46,9 +48,31 @@ def test_fifo_matches_brute_force(spark):
     df = spark.createDataFrame(events, "acct string, seq int, is_inflow boolean, amount long").withColumn(
         "event_id", F.col("seq")
     )
+    want = fifo_brute_force(events)
+    # One chunk and range per account, then many small ones so that values
+    # are carried across chunk and range borders.
+    for chunk_rows, points in [(1000, 1000), (2, 2), (1, 1), (3, 2)]:
+        got = {
+            (r["acct"], r["in_id"], r["out_id"]): int(r["consumed"])
+            for r in fifo_match(df, "acct", ["seq"], F.floor(F.col("seq") / chunk_rows), points_per_range=points).collect()
+        }
+        assert got == want, (chunk_rows, points)
+
+
+def test_fifo_random_accounts_match_brute_force(spark):
+    rng = random.Random(7)
+    events = []
+    for acct in ["hot", "x", "y"]:
+        n = 120 if acct == "hot" else 15
+        for seq in range(n):
+            inflow = rng.random() < 0.55
+            events.append((acct, seq, inflow, rng.choice([0, 1, 2, 5, 10, 10, 40])))
+    df = spark.createDataFrame(events, "acct string, seq int, is_inflow boolean, amount long").withColumn(
+        "event_id", F.col("seq")
+    )
     got = {
         (r["acct"], r["in_id"], r["out_id"]): int(r["consumed"])
-        for r in fifo_match(df, "acct", ["seq"]).collect()
+        for r in fifo_match(df, "acct", ["seq"], F.floor(F.col("seq") / 7), points_per_range=9).collect()
     }
     assert got == fifo_brute_force(events)
 
@@ -200,3 +224,23 @@ def test_redemption_wait_daily_matches_per_request_waits(spark, request, folder)
         # With far fewer values than the sketch's accuracy the percentile is exact.
         waits = sorted(r["mean_wait_days"] for r in waited)
         assert g["p90_wait_days"] == waits[math.ceil(0.9 * len(waits)) - 1]
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_measured_waits_match_brute_force_on_ledger(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    rows = _duck(path, f"""
+        SELECT holder, block_number, tx_hash, log_index, event_type = 'inflow', amount
+        FROM ({reference_sql('decode_redeemer_events')})
+        WHERE holder IS NOT NULL AND amount IS NOT NULL""")
+    events = [(bytes(h), (b, bytes(t), i), inflow, int(a)) for h, b, t, i, inflow, a in rows]
+    redeemed = defaultdict(int)
+    for (acct, in_key, _), amt in fifo_brute_force(events).items():
+        redeemed[(in_key[1], in_key[2])] += amt
+    got = matching.redemption_wait_measured(spark, path).collect()
+    n_in = sum(1 for e in events if e[2])
+    assert len(got) == n_in
+    scale = 10 ** as_ledger(spark, path).cfg.share_decimals
+    for r in got:
+        want = redeemed.get((bytes(r["tx_hash"]), r["log_index"]), 0) / scale
+        assert math.isclose(r["redeemed"], want, rel_tol=1e-12, abs_tol=1e-9)
