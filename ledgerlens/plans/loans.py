@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import annualised_rate, fee_buffer, scale_amount
 from ledgerlens.functions.time import month_date, utc_date
-from ledgerlens.functions.words import call_arg, word_value
+from ledgerlens.functions.words import call_arg, selector, starts_with_selector, word_value
 from ledgerlens.operators.flows import first_by
 from ledgerlens.operators.selection import select_calls, select_transfers
 from ledgerlens.operators.series import calendar_spine, moving_averages, running_total, trailing_sum
@@ -33,14 +33,21 @@ def loans(ledger: Ledger) -> DataFrame:
     )
 
 
-def closing_calls(ledger: Ledger, method: str) -> DataFrame:
-    """Earliest successful pool call of ``method`` per loan id (its first argument)."""
+def closing_calls(ledger: Ledger) -> DataFrame:
+    """Per loan id (the call's first argument): the earliest successful pool
+    call of each closing method, ``early_repay_at`` and ``default_at``, read
+    from the transaction table in one pass."""
     cfg = ledger.cfg
-    calls = select_calls(ledger.txs, cfg.pool, cfg.value(method), succeeded=True)
-    ids = calls.select(word_value(call_arg("data", 0)).alias("nft_id"), "block_time").where(
-        F.col("nft_id").isNotNull()
+    sels = {"early_repay": cfg.value("early_repay"), "default": cfg.value("default")}
+    calls = select_calls(ledger.txs, cfg.pool, succeeded=True).where(
+        starts_with_selector("data", sels["early_repay"]) | starts_with_selector("data", sels["default"])
+    )
+    ids = calls.select(
+        word_value(call_arg("data", 0)).alias("nft_id"), "block_time", selector("data").alias("sel")
+    ).where(F.col("nft_id").isNotNull())
+    return ids.groupBy("nft_id").agg(
+        *[F.min(F.when(F.col("sel") == F.lit(v), F.col("block_time"))).alias(f"{k}_at") for k, v in sels.items()]
     )
-    return ids.groupBy("nft_id").agg(F.min("block_time").alias(f"{method}_at"))
 
 
 def loan_lifecycle(spark: SparkSession, source) -> DataFrame:
@@ -54,8 +61,7 @@ def loan_lifecycle(spark: SparkSession, source) -> DataFrame:
     j = (
         loans(ledger)
         .join(paid, "nft_id", "left")
-        .join(closing_calls(ledger, "early_repay"), "nft_id", "left")
-        .join(closing_calls(ledger, "default"), "nft_id", "left")
+        .join(closing_calls(ledger), "nft_id", "left")
     )
     d, e = F.col("default_at"), F.col("early_repay_at")
     status = (
@@ -81,9 +87,7 @@ def loan_book_daily(spark: SparkSession, source) -> DataFrame:
     """
     ledger = as_ledger(spark, source)
     cfg = ledger.cfg
-    close = closing_calls(ledger, "early_repay").join(closing_calls(ledger, "default"), "nft_id", "full").select(
-        "nft_id", F.least("early_repay_at", "default_at").alias("closed_at")
-    )
+    close = closing_calls(ledger).select("nft_id", F.least("early_repay_at", "default_at").alias("closed_at"))
     book = loans(ledger).join(close, "nft_id", "left").select(
         "collateral_units",
         utc_date("opened_at").alias("od"),
@@ -96,9 +100,9 @@ def loan_book_daily(spark: SparkSession, source) -> DataFrame:
     ended = book.where(F.col("ed").isNotNull()).groupBy(F.col("ed").alias("day")).agg(
         F.count(F.lit(1)).alias("ended"), F.sum("collateral_units").cast(DEC).alias("ec")
     )
-    first = opened.agg(F.min("day").alias("lo"))
-    last = opened.select("day").unionByName(closed.select("day")).agg(F.max("day").alias("hi"))
-    spine = first.join(last, how="inner").select(
+    # The calendar runs from the first opening to the last opening or close.
+    bounds = book.agg(F.min("od").alias("lo"), F.greatest(F.max("od"), F.max("cd")).alias("hi"))
+    spine = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day")
     )
     j = spine.join(opened, "day", "left").join(closed, "day", "left").join(ended, "day", "left").fillna(
