@@ -24,12 +24,8 @@ def _zero():
 def loans(ledger: Ledger) -> DataFrame:
     """One row per loan id (both collections merged): first mint time and the
     collateral moved in its mint transactions (0 when none)."""
-    opened = R.loan_mints(ledger).groupBy(F.col("token_id").alias("nft_id")).agg(
-        F.min("block_time").alias("opened_at")
-    )
-    coll = R.mint_collateral(ledger).select("nft_id", "collateral_units")
-    return opened.join(coll, "nft_id", "left").withColumn(
-        "collateral_units", F.coalesce("collateral_units", _zero())
+    return R.mint_collateral(ledger).select(
+        "nft_id", "opened_at", F.coalesce("collateral_units", _zero()).alias("collateral_units")
     )
 
 

@@ -214,17 +214,19 @@ def loan_mints(ledger: Ledger) -> DataFrame:
 
 
 def mint_collateral(ledger: Ledger) -> DataFrame:
-    """Per loan id: mints and the collateral moved in its mint transactions.
+    """Per loan id: first mint time, mints, and the collateral moved in its
+    mint transactions.
 
     Every collateral transfer in a mint transaction counts (router hops
     included), and ids minted together each get the whole sum.  Collateral
     is summed per transaction before meeting the mints.
     """
     cfg = ledger.cfg
-    mints = loan_mints(ledger).select("tx_hash", F.col("token_id").alias("nft_id"))
+    mints = loan_mints(ledger).select("tx_hash", F.col("token_id").alias("nft_id"), "block_time")
     coll = select_transfers(ledger.tokens, cfg.collateral).join(mints.select("tx_hash").distinct(), "tx_hash", "left_semi")
     per_tx = ledger.distinct(coll).groupBy("tx_hash").agg(F.sum("value").cast(DEC).alias("tx_units"))
     return mints.join(per_tx, "tx_hash", "left").groupBy("nft_id").agg(
+        F.min("block_time").alias("opened_at"),
         F.count(F.lit(1)).alias("mints"),
         F.count("tx_units").alias("mints_with_collateral"),
         F.sum("tx_units").cast(DEC).alias("collateral_units"),
