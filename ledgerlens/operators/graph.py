@@ -2,21 +2,37 @@
 
 Both jobs run a loop of joins on the driver, one Spark job per round.  The
 number of rounds follows the graph's shape (path lengths), never the data
-volume, and each round's state is cut from its lineage with ``checkpoint()``
-into the cluster's checkpoint folder.
+volume, and each round's state is written to the cluster's shared folder, so
+lineage stays short and a lost executor costs part of one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import shared_dir
+from ledgerlens.session import run_dir
+
+#: Rows that share one looked-up key spread over so many tasks.
+SALTS = 8
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _look_up(rows: DataFrame, key: str, spread: Column, table: DataFrame, table_key: str) -> DataFrame:
+    """Left join of many rows with at most one table row per key.  A key that
+    most rows share (a hub, a giant component) is dealt over ``SALTS`` tasks,
+    each with its own copy of the table row."""
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(SALTS)))
+        .join(copies.withColumnRenamed(table_key, key), [key, "_salt"], "left")
+        .drop("_salt")
+    )
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -34,20 +50,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .distinct()
     )
     und = _cut(und)
-    labels = und.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.first("a")).alias("c"))
-    labels = _cut(labels)
+    labels = _cut(und.groupBy(F.col("a").alias("v")).agg(F.least(F.min("b"), F.first("a")).alias("c")))
     while True:
-        hop = und.join(labels.withColumnRenamed("v", "b"), "b").groupBy(F.col("a").alias("v")).agg(
-            F.min("c").alias("n")
-        )
-        step = labels.join(hop, "v", "left").select("v", F.least("c", F.coalesce("n", "c")).alias("c"))
-        jump = step.alias("s").join(step.alias("t"), F.col("s.c") == F.col("t.v"), "left").select(
-            F.col("s.v").alias("v"), F.least(F.col("s.c"), F.coalesce(F.col("t.c"), F.col("s.c"))).alias("c")
-        )
-        jump = _cut(jump)
-        changed = jump.join(labels.withColumnRenamed("c", "old"), "v").where(F.col("c") != F.col("old")).count()
-        labels = jump
-        if changed == 0:
+        near = _look_up(und, "b", F.col("a"), labels, "v").groupBy(F.col("a").alias("v")).agg(F.min("c").alias("n"))
+        step = _cut(labels.join(near, "v").select("v", F.least("c", "n").alias("c"), F.col("c").alias("old")))
+        # Only labels that are no component's name yet lead further.
+        used = step.select(F.col("c").alias("v")).distinct()
+        onward = step.where(F.col("v") != F.col("c")).select("v", F.col("c").alias("to")).join(used, "v", "left_semi")
+        labels = _cut(_look_up(step, "c", F.col("v"), onward, "v").select("v", F.coalesce("to", "c").alias("c"), "old"))
+        done = labels.where(F.col("c") != F.col("old")).isEmpty()
+        labels = labels.select("v", "c")
+        if done:
             return labels.select(F.col("v").alias("vertex"), F.col("c").alias("component"))
 
 
