@@ -32,7 +32,7 @@ from ledgerlens.llm.wordspans import SPACE_SEPARATED, find_words, mix, slices, w
 MAX_CELLS = 1 << 29
 _RANGES = 64  # the sketch travels and merges in so many ranges of cells per row
 _CHUNK = 1 << 22  # windows that a task sorts at once
-_PER_GROUP = 1 << 21  # most windows of one exact group, about
+_PER_GROUP = 1 << 23  # windows of the corpus for each exact group
 _LATEST = (1 << 63) - 1
 _U = np.uint64
 _OTHER = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 4096, dtype=_U) * _U(2) + _U(1)
@@ -103,7 +103,7 @@ def _merge_sketches(cells: int):
     return run
 
 
-def _repeated_cells(rows: DataFrame, size: int, cells: int) -> np.ndarray:
+def _repeated_cells(rows: DataFrame, size: int, cells: int) -> bytes:
     """The merged sketch as bits, at most ``2 * MAX_CELLS`` of them."""
     merged = (
         rows.select("text")
@@ -113,10 +113,10 @@ def _repeated_cells(rows: DataFrame, size: int, cells: int) -> np.ndarray:
         .toArrow()
     )
     width = cells // _RANGES // 8
-    bits = np.zeros(2 * _RANGES * width, np.uint8)
+    bits = bytearray(2 * _RANGES * width)
     for part, found in zip(merged.column("part").to_pylist(), merged.column("bits")):
-        bits[part * width : (part + 1) * width] = np.frombuffer(found.as_buffer(), np.uint8)
-    return bits
+        bits[part * width : (part + 1) * width] = found.as_buffer()
+    return bytes(bits)
 
 
 def _smallest(ids: np.ndarray, order: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -159,7 +159,7 @@ def _candidates(size: int, cells: int, sketch, groups: int):
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, half = sketch.value, cells
+        bits, half = np.frombuffer(sketch.value, np.uint8), cells
         held: list[tuple[np.ndarray, ...]] = []
         count = turn = 0
         for batch in batches:
@@ -189,32 +189,46 @@ def _candidates(size: int, cells: int, sketch, groups: int):
     return run
 
 
-def _later_starts(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one group of windows: first words, by document, of those that also
-    start in a document with a smaller id."""
-    held: list[list[np.ndarray]] = [[] for _ in _PACKED]
-    settled: list[list[np.ndarray]] = [[] for _ in range(3)]
-    for batch in batches:
-        for row in zip(*[batch.column(c) for c in _PACKED]):
-            got = [np.frombuffer(v.as_buffer(), kind) for v, kind in zip(row, _PACKED_TYPES)]
-            for to, v in zip(held, got) if len(got[0]) else zip(settled, got[2:]):
+def _later_starts(buckets: int):
+    """Of one group of windows: first words of those that also start in a
+    document with a smaller id, packed by bucket of documents."""
+
+    def run(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = [[] for _ in _PACKED]
+        found: list[list[np.ndarray]] = [[] for _ in range(3)]
+        for batch in batches:
+            for row in zip(*[batch.column(c) for c in _PACKED]):
+                got = [np.frombuffer(v.as_buffer(), kind) for v, kind in zip(row, _PACKED_TYPES)]
+                for to, v in zip(held, got) if len(got[0]) else zip(found, got[2:]):
+                    to.append(v)
+        if held[0]:
+            h, other, ids, keys, first = map(np.concatenate, held)
+            order = np.lexsort((other, h))
+            new = np.ones(len(order), bool)
+            new[1:] = (h[order][1:] != h[order][:-1]) | (other[order][1:] != other[order][:-1])
+            later = ids > _smallest(ids, order, new)
+            for to, v in zip(found, (ids[later], keys[later], first[later])):
                 to.append(v)
-    found = [list(map(np.concatenate, settled))] if settled[0] else []
-    if held[0]:
-        h, other, ids, keys, first = map(np.concatenate, held)
-        order = np.lexsort((other, h))
-        new = np.ones(len(order), bool)
-        new[1:] = (h[order][1:] != h[order][:-1]) | (other[order][1:] != other[order][:-1])
-        later = ids > _smallest(ids, order, new)
-        found.append([ids[later], keys[later], first[later]])
-    ids, keys, first = map(np.concatenate, zip(*found))
-    if not len(ids):
-        return
+        ids, keys, first = map(np.concatenate, found)
+        bucket = (mix(keys.view(_U)) % _U(buckets)).astype(np.int64)
+        order = np.lexsort((keys, bucket))
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        full = np.flatnonzero(np.diff(cuts)).tolist()
+        columns = [pa.array([c[order[cuts[g] : cuts[g + 1]]].tobytes() for g in full], pa.binary()) for c in (ids, keys, first)]
+        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *columns], ["bucket", "id", "key", "first"])
+
+    return run
+
+
+def _by_document(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document of a bucket, with all its first words."""
+    rows = [[np.frombuffer(v.as_buffer(), kind) for v, kind in zip(row, _PACKED_TYPES[2:])] for batch in batches for row in zip(*[batch.column(c) for c in _PACKED[2:]])]
+    ids, keys, first = map(np.concatenate, zip(*rows))
     order = np.lexsort((keys, ids))
     ids, keys, first = ids[order], keys[order], first[order]
     new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]))
-    offsets = np.append(new, len(ids)).astype(np.int32) * 4
-    packed = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(first))])
+    offsets = (np.append(new, len(ids)) * 4).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(first)])
     yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(keys[new]), packed], ["id", "key", "first"])
 
 
@@ -229,7 +243,7 @@ def _cut(size: int):
                 covered = np.zeros(len(words) + 1, np.int32)
                 for i in range(len(bounds) - 1):
                     if found[at + i].is_valid:
-                        starts = np.frombuffer(b"".join(v.as_py() for v in found[at + i].values), np.int32) + words.first[i]
+                        starts = np.frombuffer(found[at + i].as_buffer(), np.int32) + words.first[i]
                         np.add.at(covered, starts, 1)
                         np.add.at(covered, starts + size, -1)
                 gone = np.cumsum(covered[:-1]) > 0
@@ -254,16 +268,16 @@ def _cut(size: int):
 def _cut_repeats(docs: DataFrame, window: int, id_col: str, text_col: str, max_cells: int) -> DataFrame:
     rows = nest(docs, text_col, id=F.coalesce(column(id_col).cast("long"), F.lit(_LATEST)), key=F.xxhash64(column(text_col)))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = min(max_cells, 1 << max(16, (size // 2).bit_length()))
+    cells = min(max_cells, 1 << max(16, (size // 4).bit_length()))
     sketch = docs.sparkSession.sparkContext.broadcast(_repeated_cells(rows, window, cells))
     groups = max(1, size // 6 // _PER_GROUP)
     starts = (
         rows.select("id", "key", "text")
         .mapInArrow(_candidates(window, cells, sketch, groups), "part int, h binary, other binary, id binary, key binary, first binary")
         .groupBy("part")
-        .applyInArrow(_later_starts, "id long, key long, first binary")
-        .groupBy("id", "key")
-        .agg(F.collect_list("first").alias("first"))
+        .applyInArrow(_later_starts(groups), "bucket int, id binary, key binary, first binary")
+        .groupBy("bucket")
+        .applyInArrow(_by_document, "id long, key long, first binary")
     )
     found = rows.join(starts, ["id", "key"], "left").select("row", "text", "first")
     schema = StructType([found.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
