@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.decontaminate import benchmark_hits
 from ledgerlens.llm.passages import passage_report
+from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.tables import read_table
 
 _WHITE = r"[ \t-\r]+"
@@ -17,3 +19,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = passage_report(read_table(spark, folder, "documents"), window=13)
     kept = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), _WHITE, " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the group of near copies it is in."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle=4, radius=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much benchmark text each document holds, and a digest of the items."""
+    found = benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
