@@ -31,8 +31,9 @@ from ledgerlens.llm.wordspans import SPACE_SEPARATED, find_words, mix, slices, w
 
 MAX_CELLS = 1 << 29
 _RANGES = 64  # the sketch travels and merges in so many ranges of cells per row
-_CHUNK = 1 << 22  # windows that a task sorts at once
-_PER_GROUP = 1 << 23  # windows of the corpus for each exact group
+_CHUNK = 1 << 22  # windows in one sketch of a task
+_CANDIDATES = 1 << 20  # windows that a task groups at once
+_PER_GROUP = 1 << 22  # windows of the corpus for each exact group
 _LATEST = (1 << 63) - 1
 _U = np.uint64
 _OTHER = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 4096, dtype=_U) * _U(2) + _U(1)
@@ -40,7 +41,7 @@ _OTHER = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 4096, dtyp
 
 def _cells(h: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each hash in either row of the sketch."""
-    return (h & _U(cells - 1)).astype(np.int64), ((h >> _U(33)) & _U(cells - 1)).astype(np.int64)
+    return (h & _U(cells - 1)).astype(np.int32), ((h >> _U(33)) & _U(cells - 1)).astype(np.int32)
 
 
 def _count_windows(size: int, cells: int):
@@ -60,21 +61,21 @@ def _count_windows(size: int, cells: int):
             out.append((row * _RANGES + k, (part & 255).astype(np.uint8).tobytes(), pages.tobytes()))
         return out
 
-    def sketch(hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if hashes:
-            for row, cell in enumerate(_cells(np.concatenate(hashes), cells)):
-                part, low, pages = zip(*pack(cell, row))
+    def sketch(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        if held:
+            for row in range(2):
+                part, low, pages = zip(*pack(np.concatenate([cell[row] for cell in held]), row))
                 yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(low, pa.binary()), pa.array(pages, pa.binary())], ["part", "low", "pages"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         count = 0
         for batch in batches:
             for _, data, bounds in slices(batch.column("text")):
                 words = find_words(data, bounds, SPACE_SEPARATED)
                 h, _ = window_hashes(words, size, words.hashes())
                 if len(h):
-                    held.append(h)
+                    held.append(_cells(h, cells))
                     count += len(h)
                 if count >= _CHUNK:
                     yield from sketch(held)
@@ -169,7 +170,7 @@ def _candidates(size: int, cells: int, sketch, groups: int):
                 by_word = words.hashes()
                 h, first = window_hashes(words, size, by_word)
                 a, b = _cells(h, cells)
-                b += half
+                b = b.astype(np.int64) + half
                 some = np.flatnonzero((bits[a >> 3] >> (a & 7).astype(np.uint8)) & (bits[b >> 3] >> (b & 7).astype(np.uint8)) & 1)
                 if not len(some):
                     continue
@@ -180,7 +181,7 @@ def _candidates(size: int, cells: int, sketch, groups: int):
                 text = words.text_of[first]
                 held.append((h, (mix(other) >> _U(32)).astype(np.uint32), ids[at + text], keys[at + text], (first - words.first[text]).astype(np.int32)))
                 count += len(h)
-                if count >= _CHUNK // 2:
+                if count >= _CANDIDATES:
                     turn += 1
                     yield from pack(held, turn + len(h))
                     held, count = [], 0
