@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import language, quality, rules, toxicity
 from ledgerlens.llm.decontaminate import benchmark_hits
 from ledgerlens.llm.learning import remainder
+from ledgerlens.llm.mixing import mixture
+from ledgerlens.llm.pages import extract_main_text
 from ledgerlens.llm.passages import passage_report
 from ledgerlens.llm.simhash import near_duplicate_groups
 from ledgerlens.llm.tables import read_table
+from ledgerlens.llm.tokens import count_tokens
 
 _WHITE = r"[ \t-\r]+"
 
@@ -90,3 +95,20 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     trees = language.train(docs.where(remainder("doc_id", 4) != 2))
     return language.identify(docs, trees).select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Size and tokens of each document, and whether it exceeds a context of 1024."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(read_table(spark, folder, "documents"), tokenizer).withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    found = extract_main_text(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight, probability and draw of each document in a training mixture."""
+    return mixture(read_table(spark, folder, "documents"))
