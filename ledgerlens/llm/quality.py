@@ -54,7 +54,7 @@ class Machine:
         return self.bias + add_up(self.weight[index] * value, first) + pairs, total
 
 
-def fit(words: list[np.ndarray], numbers: np.ndarray, y: np.ndarray, rounds: int = 12) -> Machine:
+def fit(words: list[np.ndarray], numbers: np.ndarray, y: np.ndarray, rounds: int = 6) -> Machine:
     """Logistic loss, by Adagrad over shuffled batches."""
     size = (1 << WORD_BITS) + numbers.shape[1] * (_CUTS + 1)
     cuts = np.quantile(numbers, np.linspace(0, 1, _CUTS + 2)[1:-1], axis=0).T if len(y) else np.zeros((numbers.shape[1], _CUTS))
@@ -68,13 +68,12 @@ def fit(words: list[np.ndarray], numbers: np.ndarray, y: np.ndarray, rounds: int
         margin, total = model.margin(index, value, first)
         wrong = np.repeat((sigmoid(margin) - y[rows]) / len(rows), np.diff(first)) * value
         by_pair = np.repeat(total, np.diff(first), axis=0) - model.factor[index] * value[:, None]
-        used, place = np.unique(index, return_inverse=True)
-        g_w = np.bincount(place, wrong) + 1e-6 * model.weight[used]
-        g_v = np.column_stack([np.bincount(place, wrong * by_pair[:, r]) for r in range(RANK)]) + 1e-5 * model.factor[used]
-        seen_w[used] += g_w**2
-        seen_v[used] += g_v**2
-        model.weight[used] -= 0.1 * g_w / np.sqrt(seen_w[used])
-        model.factor[used] -= 0.03 * g_v / np.sqrt(seen_v[used])
+        g_w = np.bincount(index, wrong, size) + 1e-6 * model.weight
+        g_v = np.column_stack([np.bincount(index, wrong * by_pair[:, r], size) for r in range(RANK)]) + 1e-5 * model.factor
+        seen_w += g_w**2
+        seen_v += g_v**2
+        model.weight -= 0.1 * g_w / np.sqrt(seen_w)
+        model.factor -= 0.03 * g_v / np.sqrt(seen_v)
     model.weight, model.factor = model.weight.astype(np.float32), model.factor.astype(np.float32)
     return model
 

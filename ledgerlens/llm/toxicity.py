@@ -47,7 +47,7 @@ def _rows(index: np.ndarray, first: np.ndarray, some: np.ndarray) -> tuple[np.nd
     return index[np.arange(n.sum()) - np.repeat(ends - n, n) + np.repeat(first[some], n)], np.concatenate([[0], ends])
 
 
-def fit_link(index: np.ndarray, first: np.ndarray, earlier: np.ndarray, y: np.ndarray, steps: int = 300) -> Link:
+def fit_link(index: np.ndarray, first: np.ndarray, earlier: np.ndarray, y: np.ndarray, steps: int = 80) -> Link:
     """Logistic regression with a ridge penalty, by Adam on all rows at once."""
     size, n, positive = 1 << WORD_BITS, len(y), y.sum()
     seen = np.bincount(index, minlength=size)
@@ -69,7 +69,7 @@ def fit_link(index: np.ndarray, first: np.ndarray, earlier: np.ndarray, y: np.nd
         g = np.concatenate([np.bincount(at, wrong[row], len(used)), wrong @ earlier, [wrong.sum()]]) / max(n, 1)
         g[:-1] += 1e-4 * w[:-1]
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
-        w -= 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
+        w -= 0.3 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
     words = np.zeros(size, np.float32)
     words[used] = w[: len(used)]
     return Link(words, w[len(used) : -1], float(w[-1]))
