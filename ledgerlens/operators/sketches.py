@@ -1,10 +1,9 @@
 """Approximate statistics with stated error bounds.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``, a sketch that
-merges map-side, so no per-value shuffle is needed) at 1% relative standard
-deviation; groups whose estimate is small are recounted exactly, so small
-counts are exact.  Quantiles use ``percentile_approx``, whose rank error is
-at most the group size over ``accuracy``.
+Distinct counts use theta sketches, which merge map-side, so no per-value
+shuffle is needed.  A sketch holds up to 2^14 values exactly; beyond, its
+relative standard error is below 1%.  Quantiles use ``percentile_approx``, whose
+rank error is at most the group size over ``accuracy``.
 """
 
 from __future__ import annotations
@@ -14,43 +13,15 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HLL_RSD = 0.01
-EXACT_BELOW = 1000
-
-
-def approx_distinct(
-    df: DataFrame,
-    keys: Sequence[str],
-    item: str,
-    out: str = "estimate",
-    extra: Mapping[str, Column] | None = None,
-    rsd: float = HLL_RSD,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """Per group of ``keys``, an estimate of the distinct values of ``item``.
-
-    ``extra`` adds exact aggregates computed in the same pass.  Groups whose
-    sketch estimate is below ``exact_below`` are counted exactly in a second
-    pass restricted to those groups by a semi join.
-    """
+SKETCH_LOG_SIZE = 14
+
+
+def approx_distinct(df: DataFrame, keys: Sequence[str], item: str, out: str = "estimate", extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """Per group of ``keys``, an estimate of the distinct values of ``item``
+    (NULL is none).  ``extra`` adds exact aggregates computed in the same pass."""
     extra = dict(extra or {})
-    est = df.groupBy(*keys).agg(
-        F.approx_count_distinct(item, rsd).alias("_est"), *[c.alias(n) for n, c in extra.items()]
-    )
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.join(small, list(keys), "left_semi")
-        .select(*keys, item)
-        .distinct()
-        .where(F.col(item).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, list(keys), "left").select(
-        *keys,
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out),
-        *extra.keys(),
-    )
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(item, SKETCH_LOG_SIZE)).cast("double")
+    return df.groupBy(*keys).agg(F.coalesce(sketch, F.lit(0.0)).alias(out), *[c.alias(n) for n, c in extra.items()])
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float], accuracy: int = 10000) -> DataFrame:

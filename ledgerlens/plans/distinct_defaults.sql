@@ -11,7 +11,7 @@ cnt AS (SELECT nft_id, COUNT(*) AS n FROM calls GROUP BY 1),
 net AS (SELECT m.token_id AS nft_id,
                SUM(CASE WHEN c.to_address = (SELECT v FROM reg WHERE name = 'pool') THEN c.value ELSE 0 END)
              - SUM(CASE WHEN c.from_address = (SELECT v FROM reg WHERE name = 'pool') THEN c.value ELSE 0 END) AS v
-        FROM mints m JOIN coll c ON c.tx_hash = m.tx_hash GROUP BY 1)
+        FROM (SELECT DISTINCT token_id, tx_hash FROM mints) m JOIN coll c ON c.tx_hash = m.tx_hash GROUP BY 1)
 SELECT f.nft_id, timezone('UTC', f.block_time) AS first_default_at, f.tx_hash AS first_default_tx, cnt.n AS default_calls,
        CAST(COALESCE(net.v, 0) AS DOUBLE) / 1e8 AS net_collateral_btc
 FROM first f JOIN cnt ON cnt.nft_id = f.nft_id LEFT JOIN net ON net.nft_id = f.nft_id

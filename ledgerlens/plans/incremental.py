@@ -26,13 +26,12 @@ REPORT_KEY = ["time_period"]
 
 
 class IncrementalInflowSplit:
-    def __init__(self, spark: SparkSession, root: str, registry: DataFrame, grain: str = "day"):
+    def __init__(self, spark: SparkSession, root: str, registry: DataFrame):
         ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.registry = registry
         self.cfg = ProtocolConfig.from_registry(registry)
-        self.grain = grain
         self.transfers = EventStore(spark, f"{self.root}/token_transfers", SCHEMAS["token_transfers"], ["tx_hash", "log_index"])
         self.txs = EventStore(spark, f"{self.root}/chain_txs", SCHEMAS["chain_txs"], ["tx_hash"])
         self.report_log = UpsertLog(spark, f"{self.root}/report", REPORT_KEY)
@@ -65,7 +64,7 @@ class IncrementalInflowSplit:
                 txs=self.txs.read(), logs=None, tokens=stored, nfts=None,
                 registry=self.registry, unique_events=True, config=self.cfg,
             )
-            self.report_log.append(seq, inflow_split(self.spark, ledger, self.grain))
+            self.report_log.append(seq, inflow_split(self.spark, ledger, "day"))
         self.batches.commit(batch_id)
         return True
 

@@ -4,7 +4,7 @@ mints AS (SELECT DISTINCT * FROM nft_transfers
           WHERE contract_address IN ((SELECT v FROM reg WHERE name = 'loan_nft_a'), (SELECT v FROM reg WHERE name = 'loan_nft_b')) AND from_address = unhex(repeat('00', 20))),
 coll AS (SELECT DISTINCT * FROM token_transfers WHERE contract_address = (SELECT v FROM reg WHERE name = 'collateral')),
 ids AS (SELECT token_id AS nft_id, MIN(block_time) AS opened_at FROM mints GROUP BY 1),
-cv AS (SELECT m.token_id AS nft_id, SUM(c.value) AS u FROM mints m JOIN coll c ON c.tx_hash = m.tx_hash GROUP BY 1),
+cv AS (SELECT m.token_id AS nft_id, SUM(c.value) AS u FROM (SELECT DISTINCT token_id, tx_hash FROM mints) m JOIN coll c ON c.tx_hash = m.tx_hash GROUP BY 1),
 er AS (SELECT CASE WHEN octet_length(data[5:36]) BETWEEN 1 AND 32 THEN CAST(('0x' || substr(lpad(hex(data[5:36]), 64, '0'), 33, 32))::UHUGEINT AS DECIMAL(38,0)) END AS nft_id, MIN(block_time) AS t FROM chain_txs
        WHERE success AND to_address = (SELECT v FROM reg WHERE name = 'pool') AND data[1:4] = (SELECT v FROM reg WHERE name = 'early_repay') AND octet_length(data) >= 36 GROUP BY 1),
 df AS (SELECT CASE WHEN octet_length(data[5:36]) BETWEEN 1 AND 32 THEN CAST(('0x' || substr(lpad(hex(data[5:36]), 64, '0'), 33, 32))::UHUGEINT AS DECIMAL(38,0)) END AS nft_id, MIN(block_time) AS t FROM chain_txs

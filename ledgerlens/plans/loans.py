@@ -24,7 +24,7 @@ def _zero():
 def loans(ledger: Ledger) -> DataFrame:
     """One row per loan id (both collections merged): first mint time and the
     collateral moved in its mint transactions (0 when none)."""
-    return R.mint_collateral(ledger).select(
+    return R.mint_collateral(ledger, once_per_transaction=True).select(
         "nft_id", "opened_at", F.coalesce("collateral_units", _zero()).alias("collateral_units")
     )
 
@@ -50,7 +50,7 @@ def loan_lifecycle(spark: SparkSession, source) -> DataFrame:
     """Per loan id: opening, collateral, payments, and how it ended."""
     ledger = as_ledger(spark, source)
     cfg = ledger.cfg
-    pays = R.pool_payments(ledger).select(word_value("topic1").alias("nft_id"), "amount").where(
+    pays = R.pool_payments(ledger, whole_history=True).select(word_value("topic1").alias("nft_id"), "amount").where(
         F.col("nft_id").isNotNull()
     )
     paid = pays.groupBy("nft_id").agg(F.sum("amount").cast(DEC).alias("paid_units"), F.count(F.lit(1)).alias("payments"))
@@ -125,7 +125,7 @@ def distinct_defaults(spark: SparkSession, source) -> DataFrame:
     first = first_by(
         calls.where(F.col("success")), ["nft_id"], [F.col("block_time"), F.col("tx_hash")], ["block_time", "tx_hash"]
     ).select("nft_id", F.col("block_time").alias("first_default_at"), F.col("tx_hash").alias("first_default_tx"))
-    mints = R.loan_mints(ledger).select("tx_hash", F.col("token_id").alias("nft_id"))
+    mints = R.loan_mints(ledger).select("tx_hash", F.col("token_id").alias("nft_id")).distinct()
     pool = F.lit(cfg.pool)
     coll = select_transfers(ledger.tokens, cfg.collateral).join(mints.select("tx_hash").distinct(), "tx_hash", "left_semi")
     per_tx = ledger.distinct(coll).groupBy("tx_hash").agg(

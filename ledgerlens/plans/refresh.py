@@ -1,8 +1,8 @@
 """Refreshing every protocol report into its own table, resuming after a stop.
 
 Each report is written to a new attempt folder and then committed with a
-marker naming that folder; a rerun skips committed reports, and nothing is
-ever overwritten.  The ledger is read once per report; with an ingested
+marker naming that folder; repeating a run skips what it committed, and nothing
+is ever overwritten.  The ledger is read once per report; with an ingested
 ledger (``unique_events=True``) no report needs to deduplicate.
 """
 
@@ -37,27 +37,26 @@ PROTOCOL_REPORTS: Mapping[str, Callable] = {
 }
 
 
-def committed_path(spark: SparkSession, output_root: str, name: str) -> str | None:
-    return read_text(spark, f"{output_root}/{name}/_COMMITTED")
-
-
 def refresh_reports(
-    spark: SparkSession, source, output_root: str, selected: Mapping[str, Callable] = PROTOCOL_REPORTS
+    spark: SparkSession, source, output_root: str, run_id: str, selected: Mapping[str, Callable] = PROTOCOL_REPORTS
 ) -> DataFrame:
-    """Write each report not yet committed; return (report, path, rows)."""
+    """Write each report that ``run_id`` has not committed yet; return (report,
+    path, rows).  Repeat a stopped run with its id to finish it; give a new id
+    to report on a ledger that has grown."""
     ledger = as_ledger(spark, source)
     rows = []
     for name, fn in selected.items():
-        marker = f"{output_root}/{name}/_COMMITTED"
+        folder = f"{output_root}/{name}/{run_id}"
+        marker = f"{folder}/_COMMITTED"
         if not path_exists(spark, marker):
-            attempt = f"{output_root}/{name}/attempt-{uuid.uuid4().hex}"
+            attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
             fn(spark, ledger).write.mode("errorifexists").parquet(attempt)
             write_text(spark, marker, attempt)
-        path = committed_path(spark, output_root, name)
+        path = read_text(spark, marker)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
 
 
-def protocol_reports_refresh(spark: SparkSession, source, output_root: str | None = None) -> DataFrame:
+def protocol_reports_refresh(spark: SparkSession, source, output_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Run every protocol report into its own table under ``output_root``."""
-    return refresh_reports(spark, source, output_root or run_dir(spark, "reports"))
+    return refresh_reports(spark, source, output_root or run_dir(spark, "reports"), run_id or uuid.uuid4().hex)

@@ -27,6 +27,7 @@ from ledgerlens.operators.flows import (
     tx_leg_totals,
 )
 from ledgerlens.operators.selection import (
+    label_columns,
     select_calls,
     select_events,
     select_mints,
@@ -213,16 +214,19 @@ def loan_mints(ledger: Ledger) -> DataFrame:
     return ledger.distinct(select_mints(ledger.nfts, cfg.loan_nfts))
 
 
-def mint_collateral(ledger: Ledger) -> DataFrame:
+def mint_collateral(ledger: Ledger, *, once_per_transaction: bool = False) -> DataFrame:
     """Per loan id: first mint time, mints, and the collateral moved in its
     mint transactions.
 
     Every collateral transfer in a mint transaction counts (router hops
     included), and ids minted together each get the whole sum.  Collateral
-    is summed per transaction before meeting the mints.
+    is summed per transaction before meeting the mints.  An id minted in both
+    collections by one transaction counts its collateral per mint, or once.
     """
     cfg = ledger.cfg
     mints = loan_mints(ledger).select("tx_hash", F.col("token_id").alias("nft_id"), "block_time")
+    if once_per_transaction:
+        mints = mints.distinct()
     coll = select_transfers(ledger.tokens, cfg.collateral).join(mints.select("tx_hash").distinct(), "tx_hash", "left_semi")
     per_tx = ledger.distinct(coll).groupBy("tx_hash").agg(F.sum("value").cast(DEC).alias("tx_units"))
     return mints.join(per_tx, "tx_hash", "left").groupBy("nft_id").agg(
@@ -317,11 +321,17 @@ REDEMPTION_LABELS = {
 }
 
 
+def redemption_queue_labelled(spark: SparkSession, source) -> DataFrame:
+    """The redemption queue per day under the column titles of its chart."""
+    return label_columns(redemption_queue_daily(spark, source), REDEMPTION_LABELS)
+
+
 # ---------------------------------------------------------------- pool APR
-def pool_payments(ledger: Ledger, *, lenient: bool = False) -> DataFrame:
-    """Distinct payment events of the pool at or after its start block."""
+def pool_payments(ledger: Ledger, *, lenient: bool = False, whole_history: bool = False) -> DataFrame:
+    """Distinct payment events of the pool, at or after its start block unless
+    the whole history is asked for."""
     cfg = ledger.cfg
-    ev = decode_event_data(ledger.logs, cfg.pool, cfg.value("payment"), cfg.pool_start, lenient=lenient, what="payment amount")
+    ev = decode_event_data(ledger.logs, cfg.pool, cfg.value("payment"), None if whole_history else cfg.pool_start, lenient=lenient, what="payment amount")
     return ledger.distinct(ev)
 
 

@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerlens.functions.time import utc_date
 from ledgerlens.session import ensure_utc, run_dir
@@ -133,7 +134,9 @@ def _ingest(spark: SparkSession, source: str, table: str, output_root: str | Non
     root = output_root or run_dir(spark, "ingest")
     res = ingest_table(spark, table, table_path(spark, source, table), root)
     cols = [f.name for f in SCHEMAS[table].fields] + ["block_date"]
-    return spark.read.parquet(res.clean_path).select(*cols)
+    # Without rows there are no files to infer a schema from.
+    schema = StructType([*SCHEMAS[table].fields, StructField("block_date", DateType())])
+    return spark.read.schema(schema).parquet(res.clean_path).select(*cols)
 
 
 def ingest_chain_txs(spark: SparkSession, source: str, output_root: str | None = None) -> DataFrame:

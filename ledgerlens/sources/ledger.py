@@ -52,7 +52,7 @@ def scan_nft_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class Ledger:
-    """The four chain tables plus the protocol registry.
+    """The four chain tables, the agreed loan terms and the protocol registry.
 
     ``unique_events`` says the event tables already hold one row per
     (tx_hash, log_index), as the ingestion jobs write them; the raw tables
@@ -66,6 +66,7 @@ class Ledger:
     registry: DataFrame | None
     unique_events: bool = False
     config: ProtocolConfig | None = field(default=None)
+    terms: DataFrame | None = None
 
     @cached_property
     def cfg(self) -> ProtocolConfig:
@@ -100,6 +101,7 @@ def load_ledger(spark: SparkSession, root: str, *, unique_events: bool = False)
         nfts=scan_nft_transfers(spark, root),
         registry=scan_table(spark, root, "protocol_registry"),
         unique_events=unique_events,
+        terms=scan_table(spark, root, "loan_terms") if path_exists(spark, table_path(spark, root, "loan_terms")) else None,
     )
 
 

@@ -83,11 +83,23 @@ PROTOCOL_REGISTRY = StructType(
     ]
 )
 
+LOAN_TERMS = StructType(
+    [
+        StructField("loan_id", LongType()),
+        StructField("principal", AMOUNT),
+        StructField("rate_bps", IntegerType()),
+        StructField("interval_days", IntegerType()),
+        StructField("num_payments", IntegerType()),
+        StructField("instalment", AMOUNT),
+    ]
+)
+
 SCHEMAS = {
     "chain_txs": CHAIN_TXS,
     "event_logs": EVENT_LOGS,
     "token_transfers": TOKEN_TRANSFERS,
     "nft_transfers": NFT_TRANSFERS,
+    "loan_terms": LOAN_TERMS,
     "protocol_registry": PROTOCOL_REGISTRY,
 }
 

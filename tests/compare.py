@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-LEDGER_TABLES = ("chain_txs", "event_logs", "token_transfers", "nft_transfers", "protocol_registry")
+LEDGER_TABLES = ("chain_txs", "loan_terms", "event_logs", "token_transfers", "nft_transfers", "protocol_registry")
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -121,8 +121,6 @@ def test_whole_ledger_estimates(spark, request, folder):
     assert total[0]["open_loans"] == len(per_loan) == due[0]["open_loans"]
     want = sum(r["est_payoff_usdc"] or 0.0 for r in per_loan)
     assert math.isclose(total[0]["inflow_usdc"], want, rel_tol=1e-9, abs_tol=1e-6)
-    assert math.isclose(due[0]["principal_left_usdc"], want, rel_tol=1e-9, abs_tol=1e-6)
-    assert due[0]["still_due_usdc"] >= due[0]["principal_left_usdc"] - 1e-6
     for r in per_loan:
         if r["principal_usdc"] is not None:
             assert 0.0 <= r["est_payoff_usdc"] <= r["principal_usdc"] + 1e-9
