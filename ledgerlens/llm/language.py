@@ -28,8 +28,9 @@ from ledgerlens.llm.tables import column
 from ledgerlens.llm.wordspans import Words, find_words, slices
 
 ORDER = 4
-#: Documents per language that the trees are built from, at most.
-PER_LANGUAGE = 1_500
+#: Documents per language that the trees are built from, at most.  Up to 1,000,
+#: Spark cuts each language to this many before the shuffle.
+PER_LANGUAGE = 1_000
 UNKNOWN = "und"
 _U = np.uint64
 _LETTERS = np.zeros(256, bool)
