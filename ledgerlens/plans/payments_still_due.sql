@@ -2,10 +2,10 @@
 WITH reg AS (SELECT name, value_bytes AS v FROM protocol_registry),
 ids AS (SELECT DISTINCT token_id AS id FROM nft_transfers
         WHERE contract_address IN (SELECT v FROM reg WHERE name IN ('loan_nft_a', 'loan_nft_b')) AND from_address = unhex(repeat('00', 20))),
-ended AS (SELECT DISTINCT CASE WHEN octet_length(data[5:36]) BETWEEN 1 AND 32 THEN CAST(('0x' || substr(lpad(hex(data[5:36]), 64, '0'), 33, 32))::UHUGEINT AS DECIMAL(38,0)) END AS id FROM chain_txs
+ended AS (SELECT DISTINCT CASE WHEN octet_length(data[5:36]) BETWEEN 1 AND 32 THEN TRY_CAST(TRY_CAST('0x' || substr(lpad(hex(data[5:36]), 64, '0'), 33, 32) AS UHUGEINT) AS DECIMAL(38,0)) END AS id FROM chain_txs
           WHERE success AND to_address = (SELECT v FROM reg WHERE name = 'pool') AND octet_length(data) >= 36
-            AND data[1:4] IN (SELECT v FROM reg WHERE name IN ('early_repay', 'default'))),
-pay AS (SELECT CASE WHEN octet_length(topic1) BETWEEN 1 AND 32 THEN CAST(('0x' || substr(lpad(hex(topic1), 64, '0'), 33, 32))::UHUGEINT AS DECIMAL(38,0)) END AS id, SUM(CASE WHEN octet_length(data) BETWEEN 1 AND 32 THEN CAST(('0x' || substr(lpad(hex(data), 64, '0'), 33, 32))::UHUGEINT AS DECIMAL(38,0)) END) AS paid
+            AND (data[1:4] = (SELECT v FROM reg WHERE name = 'early_repay') OR data[1:4] = (SELECT v FROM reg WHERE name = 'default'))),
+pay AS (SELECT CASE WHEN octet_length(topic1) BETWEEN 1 AND 32 THEN TRY_CAST(TRY_CAST('0x' || substr(lpad(hex(topic1), 64, '0'), 33, 32) AS UHUGEINT) AS DECIMAL(38,0)) END AS id, SUM(CASE WHEN octet_length(data) BETWEEN 1 AND 32 THEN TRY_CAST(TRY_CAST('0x' || substr(lpad(hex(data), 64, '0'), 33, 32) AS UHUGEINT) AS DECIMAL(38,0)) END) AS paid
         FROM (SELECT DISTINCT tx_hash, log_index, topic1, data FROM event_logs
               WHERE contract_address = (SELECT v FROM reg WHERE name = 'pool') AND topic0 = (SELECT v FROM reg WHERE name = 'payment'))
         GROUP BY 1)
