@@ -33,7 +33,8 @@ from ledgerlens.functions.words import call_arg, word_value
 from ledgerlens.operators.flows import first_by
 from ledgerlens.operators.selection import select_calls, select_transfers
 from ledgerlens.plans import reports as R
-from ledgerlens.plans.loans import closing_calls, early_repay_payments, loan_lifecycle
+from ledgerlens.plans.loans import early_repay_payments, loan_lifecycle
+from ledgerlens.plans.servicing import open_loans
 from ledgerlens.sources.ledger import Ledger, as_ledger
 
 DEC = "decimal(38,0)"
@@ -167,17 +168,9 @@ def payments_still_due(spark: SparkSession, source) -> DataFrame:
     open loans, those without terms (which add nothing) and the amount.  A loan
     paid beyond its schedule owes nothing and lowers no other loan's debt."""
     ledger = as_ledger(spark, source)
-    cfg = ledger.cfg
-    if ledger.terms is None:
-        raise ValueError("the ledger has no loan_terms table")
-    ids = R.loan_mints(ledger).select(F.col("token_id").alias("nft_id")).distinct()
-    open_ids = ids.join(closing_calls(ledger), "nft_id", "left_anti")
-    paid = R.pool_payments(ledger, whole_history=True).groupBy(word_value("topic1").alias("nft_id")).agg(F.sum("amount").alias("paid"))
-    agreed = ledger.terms.select(F.col("loan_id").cast("decimal(38,0)").alias("nft_id"), (F.col("instalment") * F.col("num_payments")).alias("agreed"))
-    owed = open_ids.join(agreed, "nft_id", "left").join(paid, "nft_id", "left")
-    due = F.greatest(F.col("agreed") - F.coalesce("paid", F.lit(0)), F.lit(0))
-    return owed.agg(
+    due = F.when(F.col("agreed").isNotNull(), F.greatest(F.col("agreed") - F.col("paid"), F.lit(0)))
+    return open_loans(ledger).agg(
         F.count(F.lit(1)).alias("open_loans"),
         F.count(F.when(F.col("agreed").isNull(), 1)).alias("loans_without_terms"),
-        F.coalesce(scale_amount(F.sum(due), cfg.stable_decimals), F.lit(0.0)).alias("still_due_usdc"),
+        F.coalesce(scale_amount(F.sum(due), ledger.cfg.stable_decimals), F.lit(0.0)).alias("still_due_usdc"),
     )
