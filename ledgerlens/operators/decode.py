@@ -8,6 +8,8 @@ value and ``decode_error = true``.
 
 from __future__ import annotations
 
+from typing import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +25,16 @@ from ledgerlens.operators.selection import select_calls, select_events
 def decode_event_data(
     logs: DataFrame,
     contract: bytes,
-    topic0: bytes,
+    topic0: bytes | Iterable[bytes],
     from_block: int | None = None,
     *,
     lenient: bool = False,
     what: str = "event data",
 ) -> DataFrame:
-    """Events of one signature with ``amount`` = all of ``data`` as an integer."""
+    """Events of one signature, or several, with ``amount`` = all of ``data`` as an integer."""
     sel = select_events(logs, contract, topic0, from_block)
-    guard = (F.col("contract_address") == F.lit(contract)) & (F.col("topic0") == F.lit(topic0))
+    signatures = [topic0] if isinstance(topic0, bytes) else list(topic0)
+    guard = (F.col("contract_address") == F.lit(contract)) & F.col("topic0").isin([F.lit(s) for s in signatures])
     return sel.withColumn(
         "amount", decode_uint("data", guard=guard, lenient=lenient, what=what)
     ).withColumn("decode_error", word_overflows("data"))

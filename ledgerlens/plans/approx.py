@@ -65,6 +65,5 @@ def approx_top_counterparties(spark: SparkSession, source) -> DataFrame:
     t = ledger.distinct(ledger.tokens.select("tx_hash", "log_index", "from_address", "to_address"))
     parts = t.select(F.explode(F.array("from_address", "to_address")).alias("address"))
     counts = parts.groupBy("address").agg(F.count(F.lit(1)).alias("n"))
-    total = 2 * t.count()
-    cut = total * (HEAVY_SHARE + LIGHT_SHARE) / 2
-    return counts.where(F.col("n") >= F.lit(cut)).select("address", F.col("n").cast("double").alias("est_participations"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= total * F.lit((HEAVY_SHARE + LIGHT_SHARE) / 2)).select("address", F.col("n").cast("double").alias("est_participations"))

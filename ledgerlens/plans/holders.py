@@ -182,12 +182,13 @@ def depositor_cohorts_monthly(spark: SparkSession, source) -> DataFrame:
     ledger = as_ledger(spark, source)
     q = qualifying_deposits(ledger)
     active = q.select("caller", month_date("block_time").alias("active_month")).distinct()
-    first = active.groupBy("caller").agg(F.min("active_month").alias("cohort_month"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    j = active.join(first, "caller").groupBy("cohort_month", "active_month").agg(
+    first = F.min("active_month").over(Window.partitionBy("caller"))
+    j = active.withColumn("cohort_month", first).groupBy("cohort_month", "active_month").agg(
         F.count(F.lit(1)).alias("active_depositors")
     )
-    j = j.join(sizes, "cohort_month")
+    # Everyone in a cohort deposits in its first month.
+    founders = F.when(F.col("active_month") == F.col("cohort_month"), F.col("active_depositors"))
+    j = j.withColumn("cohort_size", F.max(founders).over(Window.partitionBy("cohort_month")))
     return j.select(
         "cohort_month", "active_month",
         F.months_between("active_month", "cohort_month").cast("int").alias("months_since"),

@@ -11,7 +11,7 @@ from ledgerlens.functions.time import month_date, utc_date
 from ledgerlens.functions.words import call_arg, selector, starts_with_selector, word_value
 from ledgerlens.operators.flows import first_by
 from ledgerlens.operators.selection import select_calls, select_transfers
-from ledgerlens.operators.series import calendar_spine, moving_averages, running_total, trailing_sum
+from ledgerlens.operators.series import align_series, calendar_spine, moving_averages, running_total, trailing_sum
 from ledgerlens.plans import reports as R
 from ledgerlens.plans.holders import qualifying_deposits
 from ledgerlens.sources.ledger import Ledger, as_ledger
@@ -159,7 +159,7 @@ def total_repaid_daily(spark: SparkSession, source) -> DataFrame:
     day = F.date_trunc("day", "block_time").alias("day")
     pd = R.stable_inflows(ledger).where("is_paydown").groupBy(day).agg(F.sum("value").cast(DEC).alias("p"))
     er = early_repay_payments(ledger).groupBy(day).agg(F.sum("value").cast(DEC).alias("e"))
-    j = pd.join(er, "day", "full").withColumn("p", F.coalesce("p", _zero())).withColumn("e", F.coalesce("e", _zero()))
+    j = align_series(pd, er, "day").withColumn("p", F.coalesce("p", _zero())).withColumn("e", F.coalesce("e", _zero()))
     j = j.withColumn("t", (F.col("p") + F.col("e")).cast(DEC))
     j = running_total(j, "day", "t", "c")
     return j.select(
@@ -209,13 +209,8 @@ def pool_apr_calendar(spark: SparkSession, source) -> DataFrame:
     30-calendar-day buffer, and means over calendar days."""
     ledger = as_ledger(spark, source)
     cfg = ledger.cfg
-    pay = R.daily_payments(ledger).select("day", "pay_units")
-    net = R.share_transfer_events(ledger).groupBy(F.date_trunc("day", "block_time").alias("day")).agg(
-        F.sum("supply_change").cast(DEC).alias("net_units")
-    )
-    days = pay.select("day").unionByName(net.select("day"))
-    spine = calendar_spine(days, "day")
-    j = spine.join(pay, "day", "left").join(net, "day", "left")
+    active = R.daily_pool_events(ledger).select("day", "pay_units", "net_units")
+    j = calendar_spine(active, "day").join(active, "day", "left")
     j = j.withColumn("pay_units", F.coalesce("pay_units", _zero())).withColumn("net_units", F.coalesce("net_units", _zero()))
     j = running_total(j, "day", "net_units", "supply_units")
     j = trailing_sum(j, "day", "pay_units", "window_units", R.BUFFER_ROWS)

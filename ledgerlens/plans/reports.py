@@ -9,7 +9,7 @@ DataFrame sorted newest period first; callers ``write`` it where they want.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ZERO_ADDRESS
@@ -35,7 +35,6 @@ from ledgerlens.operators.selection import (
     sign_supply_changes,
 )
 from ledgerlens.operators.series import (
-    align_series,
     moving_averages,
     running_balance,
     running_event_totals,
@@ -358,17 +357,31 @@ def daily_supply_changes(ledger: Ledger) -> DataFrame:
     )
 
 
-def daily_supply(ledger: Ledger) -> DataFrame:
-    """Net supply change per day with share transfers, and the running supply."""
-    return running_total(daily_supply_changes(ledger), "day", "net_units", "supply_units")
-
-
 def rolling_buffer(ledger: Ledger) -> DataFrame:
     """Payment days with the fee buffer over the 30-row frame of payment days."""
     p = trailing_sum(daily_payments(ledger), "day", "pay_units", "window_units", BUFFER_ROWS, count_out="window_days")
     return p.withColumn("buffer_units", fee_buffer("window_units", BUFFER_SHARE))
 
 
+def daily_pool_events(ledger: Ledger) -> DataFrame:
+    """Per day with loan payments or share transfers: units paid, payments, and the
+    change of share supply (each NULL on a day without such events).
+
+    Both kinds carry their amount in the same place, so one scan reads both.
+    """
+    cfg = ledger.cfg
+    payment = F.col("topic0") == F.lit(cfg.value("payment"))
+    ev = decode_event_data(
+        ledger.logs, cfg.pool, [cfg.value("payment"), cfg.value("transfer")], cfg.pool_start, what="pool event amount"
+    )
+    ev = sign_supply_changes(ledger.distinct(ev))
+    return ev.groupBy(bucket_time("block_time", "day").alias("day")).agg(
+        F.sum(F.when(payment, F.col("amount"))).cast(DEC).alias("pay_units"),
+        F.nullif(F.count_if(payment), F.lit(0)).alias("num_payments"),
+        F.sum(F.when(~payment, F.col("supply_change"))).cast(DEC).alias("net_units"),
+    )
+
+
 def pool_apr_daily(spark: SparkSession, source) -> DataFrame:
     """Daily payments, share supply, fee buffer, APR and its row-based means.
 
@@ -378,11 +391,16 @@ def pool_apr_daily(spark: SparkSession, source) -> DataFrame:
     """
     ledger = as_ledger(spark, source)
     cfg = ledger.cfg
-    pay = rolling_buffer(ledger).select("day", "pay_units", "num_payments", "buffer_units")
-    sup = daily_supply(ledger).select("day", "supply_units")
-    j = align_series(pay, sup, "day").withColumn(
-        "daily_apr_percent", annualised_rate("buffer_units", "supply_units", APR_PERIOD_DAYS)
-    )
+    j = daily_pool_events(ledger)
+    # The buffer's rows are payment days: other days get a frame of their own.
+    paid = F.col("num_payments").isNotNull()
+    frame = Window.partitionBy(paid).orderBy("day").rowsBetween(1 - BUFFER_ROWS, Window.currentRow)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = j.withColumns({
+        "buffer_units": F.when(paid, fee_buffer(F.sum("pay_units").over(frame), BUFFER_SHARE)),
+        "supply_units": F.when(F.col("net_units").isNotNull(), F.sum("net_units").over(so_far)),
+    })
+    j = j.withColumn("daily_apr_percent", annualised_rate("buffer_units", "supply_units", APR_PERIOD_DAYS))
     j = moving_averages(j, "day", "daily_apr_percent", APR_MEAN_ROWS, ["apr_7d_avg", "apr_30d_avg", "apr_60d_avg"])
     sd, pd = cfg.share_decimals, cfg.stable_decimals
     out = j.select(
