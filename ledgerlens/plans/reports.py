@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.config import ZERO_ADDRESS
 from ledgerlens.functions.amounts import annualised_rate, days_to_clear, fee_buffer, scale_amount
 from ledgerlens.functions.time import bucket_time
 from ledgerlens.functions.words import starts_with_selector
