@@ -129,7 +129,7 @@ def _smallest(ids: np.ndarray, order: np.ndarray, new: np.ndarray) -> np.ndarray
 
 
 _PACKED = ["h", "other", "id", "key", "first"]
-_PACKED_TYPES = [_U, np.uint32, np.int64, np.int64, np.int32]
+_PACKED_TYPES = [_U, np.uint32, np.int64, np.int32, np.int32]
 
 
 def _candidates(size: int, cells: int, sketch, groups: int):
@@ -211,7 +211,7 @@ def _later_starts(buckets: int):
             for to, v in zip(found, (ids[later], keys[later], first[later])):
                 to.append(v)
         ids, keys, first = map(np.concatenate, found)
-        bucket = (mix(keys.view(_U)) % _U(buckets)).astype(np.int64)
+        bucket = (mix(keys.astype(_U)) % _U(buckets)).astype(np.int64)
         order = np.lexsort((keys, bucket))
         cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         full = np.flatnonzero(np.diff(cuts)).tolist()
@@ -267,7 +267,7 @@ def _cut(size: int):
 
 
 def _cut_repeats(docs: DataFrame, window: int, id_col: str, text_col: str, max_cells: int) -> DataFrame:
-    rows = nest(docs, text_col, id=F.coalesce(column(id_col).cast("long"), F.lit(_LATEST)), key=F.xxhash64(column(text_col)))
+    rows = nest(docs, text_col, id=F.coalesce(column(id_col).cast("long"), F.lit(_LATEST)), key=F.hash(column(text_col)))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = min(max_cells, 1 << max(16, (size // 4).bit_length()))
     sketch = docs.sparkSession.sparkContext.broadcast(_repeated_cells(rows, window, cells))
@@ -278,7 +278,7 @@ def _cut_repeats(docs: DataFrame, window: int, id_col: str, text_col: str, max_c
         .groupBy("part")
         .applyInArrow(_later_starts(groups), "bucket int, id binary, key binary, first binary")
         .groupBy("bucket")
-        .applyInArrow(_by_document, "id long, key long, first binary")
+        .applyInArrow(_by_document, "id long, key int, first binary")
     )
     found = rows.join(starts, ["id", "key"], "left").select("row", "text", "first")
     schema = StructType([found.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
