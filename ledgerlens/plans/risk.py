@@ -1,19 +1,17 @@
 """Default risk of open loans, learned from the loans that already closed.
 
-Every loan is described by the same features, each measured at the loan's
-cut-off: the moment it closed (default or early repayment) for closed loans,
-and "now" in ledger time (the newest successful pool call) for open ones.
-Measuring closed loans at their close keeps what happened at or after the
-close (the closing transaction's own payment, the payoff) out of the
-features, so a model trained on them scores open loans on equal terms.
+A loan's outcome has to be foreseen while it is still open.  So every closed loan
+is described as it stood at regular moments of its life, ``SNAPSHOT_DAYS`` apart,
+and each description is labelled with how the loan ended.  Open loans are
+described as they stand "now" in ledger time (the newest successful pool call).
 
-Features: collateral, principal, the collateral-to-principal ratio, age in
-days, pay-downs made and paid so far, the share of principal paid, and days
-since the last pay-down (or since opening when there was none).
+Features: instalments behind and ahead of the agreed terms, share of the principal
+paid, age in days, and collateral per principal.  A loan without terms counts as
+on time.
 
 The model is a Spark ML logistic regression on standardised features, with
 ridge regularisation because defaults are rare; fitting is distributed over
-the closed loans and scoring is a per-row transform over the open ones.
+the snapshots and scoring is a per-row transform over the open loans.
 When the closed loans hold only one class there is nothing to separate and
 every open loan gets the observed default rate; with no closed loans at all
 the probability is NULL.
@@ -23,9 +21,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import scale_amount
@@ -33,65 +32,87 @@ from ledgerlens.functions.words import word_value
 from ledgerlens.plans import reports as R
 from ledgerlens.plans.loans import loan_lifecycle
 from ledgerlens.plans.outlook import ledger_now, mint_principal
+from ledgerlens.plans.servicing import DAY_MICROS, agreed_terms
 from ledgerlens.sources.ledger import Ledger, as_ledger
 
 DEC = "decimal(38,0)"
-SECONDS_PER_DAY = 86400.0
+SNAPSHOT_DAYS = 10
+# Instalments behind or ahead beyond this many say nothing more.
+MOST_INSTALMENTS = 3.0
 # Ridge penalty of the logistic regression on standardised features.
-RIDGE = 0.1
-FEATURES = [
-    "log_collateral", "log_principal", "collateral_per_principal", "age_days",
-    "payments", "log_paid", "paid_share", "days_since_payment",
-]
+RIDGE = 0.01
+FEATURES = ["instalments_behind", "instalments_ahead", "paid_share", "age_days", "collateral_per_principal"]
 
 
-def _days(later: F.Column, earlier: F.Column) -> F.Column:
-    return (F.unix_timestamp(later) - F.unix_timestamp(earlier)) / F.lit(SECONDS_PER_DAY)
+def _days(later: Column, earlier: Column) -> Column:
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(DAY_MICROS))
 
 
-def loan_features(spark: SparkSession, source) -> DataFrame:
-    """Per loan id: status, label (1 defaulted, 0 repaid, NULL open) and the
-    model features measured at the loan's cut-off."""
+def loan_history(spark: SparkSession, source) -> DataFrame:
+    """Per loan id and moment ``at``: status, label (1 defaulted, 0 repaid, NULL
+    open) and the model features from what had been paid before that moment.
+
+    Moments are numbered from 0, the opening, and lie ``SNAPSHOT_DAYS`` apart; the
+    one marked ``is_last`` is the loan's close, or now for an open loan.  Payments
+    are added up by the first moment after them before they meet the moments.
+    """
     ledger = as_ledger(spark, source)
-    cfg = ledger.cfg
     life = loan_lifecycle(spark, ledger).select(
-        "nft_id", "opened_at", "collateral_btc", "status",
+        "nft_id", "opened_at", F.col("collateral_btc").cast("double"), "status",
         F.least("early_repaid_at", "defaulted_at").alias("closed_at"),
     )
-    base = life.join(mint_principal(ledger), "nft_id", "left").withColumn(
-        "cutoff", F.coalesce("closed_at", ledger_now(ledger))
+    last_at = F.coalesce("closed_at", ledger_now(ledger))
+    loans = life.withColumn("last_at", last_at).withColumn(
+        "last", F.greatest(F.ceil(_days(F.col("last_at"), F.col("opened_at")) / SNAPSHOT_DAYS), F.lit(1))
     )
-    pays = R.pool_payments(ledger).select(
-        word_value("topic1").alias("nft_id"), F.col("amount").alias("pay_units"), F.col("block_time").alias("paid_at")
-    ).where(F.col("nft_id").isNotNull())
-    cut = base.select("nft_id", "closed_at")
-    before = pays.join(cut, "nft_id").where(F.col("closed_at").isNull() | (F.col("paid_at") < F.col("closed_at")))
-    hist = before.groupBy("nft_id").agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.sum("pay_units").cast(DEC).alias("paid_units"),
-        F.max("paid_at").alias("last_paid_at"),
+    pays = R.pool_payments(ledger, whole_history=True).select(
+        word_value("topic1").alias("nft_id"), "amount", F.col("block_time").alias("paid_at")
     )
-    sd = cfg.stable_decimals
-    j = base.join(hist, "nft_id", "left").select(
-        "nft_id", "status", "opened_at", "cutoff", "collateral_btc",
-        scale_amount("principal_units", sd).alias("principal_usdc"),
-        scale_amount(F.coalesce("paid_units", F.lit(0).cast(DEC)), sd).alias("paid_usdc"),
-        F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
-        F.coalesce("last_paid_at", "opened_at").alias("last_activity"),
+    after = F.floor(_days(F.col("paid_at"), F.col("opened_at")) / SNAPSHOT_DAYS) + 1
+    paid = (
+        pays.join(loans.select("nft_id", "opened_at", "closed_at", "last"), "nft_id")
+        .where(F.col("closed_at").isNull() | (F.col("paid_at") < F.col("closed_at")))
+        .groupBy("nft_id", F.least(F.greatest(after, F.lit(0)), "last").alias("moment"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").cast(DEC).alias("units"), F.max("paid_at").alias("paid_at"))
+    )
+    so_far = Window.partitionBy("nft_id").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    history = (
+        loans.select("nft_id", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("moment"))
+        .join(paid, ["nft_id", "moment"], "left")
+        .select(
+            "nft_id", "moment",
+            F.coalesce(F.sum("n").over(so_far), F.lit(0)).alias("payments"),
+            F.coalesce(F.sum("units").over(so_far), F.lit(0)).cast(DEC).alias("paid_units"),
+            F.max("paid_at").over(so_far).alias("last_paid_at"),
+        )
     )
-    principal = F.coalesce(F.col("principal_usdc"), F.lit(0.0))
-    coll = F.coalesce(F.col("collateral_btc").cast("double"), F.lit(0.0))
-    label = F.when(F.col("status") == "defaulted", 1.0).when(F.col("status") == "repaid", 0.0)
-    return j.select(
-        "nft_id", "status", label.alias("label"), "opened_at", "cutoff",
-        "collateral_btc", "principal_usdc", "paid_usdc", "payments",
-        F.log1p(coll).alias("log_collateral"),
-        F.log1p(principal).alias("log_principal"),
-        F.when(principal > 0, coll / principal * F.lit(1000.0)).otherwise(F.lit(0.0)).alias("collateral_per_principal"),
-        F.greatest(_days("cutoff", "opened_at"), F.lit(0.0)).alias("age_days"),
-        F.log1p(F.col("paid_usdc")).alias("log_paid"),
-        F.when(principal > 0, F.col("paid_usdc") / principal).otherwise(F.lit(0.0)).alias("paid_share"),
-        F.greatest(_days("cutoff", "last_activity"), F.lit(0.0)).alias("days_since_payment"),
+    described = history.join(loans, "nft_id").join(mint_principal(ledger), "nft_id", "left")
+    late = F.lit(0.0)
+    if ledger.terms is not None:
+        described = described.join(agreed_terms(ledger), "nft_id", "left")
+        due = F.least(F.floor(F.col("age_days") / F.col("interval_days")), "num_payments")
+        late = F.coalesce(due - F.col("paid_units").cast("double") / F.col("instalment").cast("double"), late)
+    is_last = F.col("moment") == F.col("last")
+    at = F.when(is_last, F.col("last_at")).otherwise(
+        F.timestamp_micros(F.unix_micros("opened_at") + F.col("moment") * F.lit(SNAPSHOT_DAYS * DAY_MICROS))
+    )
+    principal = F.col("principal_usdc")
+    within = lambda c: F.greatest(F.least(c, F.lit(MOST_INSTALMENTS)), F.lit(0.0))
+    per_principal = lambda c: F.when(principal > 0, c / principal).otherwise(0.0)
+    sd = ledger.cfg.stable_decimals
+    return (
+        described.withColumn("at", at)
+        .withColumn("age_days", F.greatest(_days(F.col("at"), F.col("opened_at")), F.lit(0.0)))
+        .withColumn("principal_usdc", scale_amount("principal_units", sd))
+        .withColumn("paid_usdc", scale_amount("paid_units", sd))
+        .select(
+            "nft_id", "status", F.when(F.col("status") == "defaulted", 1.0).when(F.col("status") == "repaid", 0.0).alias("label"),
+            "opened_at", "at", is_last.alias("is_last"), "collateral_btc", "principal_usdc", "paid_usdc", "payments", "age_days",
+            F.greatest(_days(F.col("at"), F.coalesce("last_paid_at", "opened_at")), F.lit(0.0)).alias("days_since_payment"),
+            within(late).alias("instalments_behind"), within(-late).alias("instalments_ahead"),
+            per_principal(F.col("paid_usdc")).alias("paid_share"),
+            per_principal(F.coalesce("collateral_btc", F.lit(0.0)) * 1000.0).alias("collateral_per_principal"),
+        )
     )
 
 
@@ -109,13 +130,13 @@ def loan_default_risk_scores(spark: SparkSession, source) -> DataFrame:
     """Per open loan: its features and the learned probability of default,
     highest risk first, with the size of the training set."""
     ledger = as_ledger(spark, source)
-    feats = loan_features(spark, ledger).cache()
-    train = feats.where(F.col("label").isNotNull())
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("k")).first()
+    history = loan_history(spark, ledger).cache()
+    closed = history.where(F.col("label").isNotNull())
+    stats = closed.where("is_last").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("k")).first()
     n, k = int(stats["n"]), int(stats["k"])
-    open_loans = feats.where(F.col("status") == "open")
+    open_loans = history.where(F.col("is_last") & (F.col("status") == "open"))
     if 0 < k < n:
-        scored = fit_default_model(train).transform(open_loans).withColumn(
+        scored = fit_default_model(closed.where(~F.col("is_last"))).transform(open_loans).withColumn(
             "default_probability", vector_to_array("probability")[1]
         )
         method = "logistic_regression"
@@ -142,7 +163,7 @@ def ledger_before(ledger: Ledger, t) -> Ledger:
 
     return Ledger(
         txs=keep(ledger.txs), logs=keep(ledger.logs), tokens=keep(ledger.tokens), nfts=keep(ledger.nfts),
-        registry=ledger.registry, unique_events=ledger.unique_events, config=ledger.cfg,
+        terms=ledger.terms, registry=ledger.registry, unique_events=ledger.unique_events, config=ledger.cfg,
     )
 
 
@@ -184,50 +205,28 @@ def loan_default_backtest(spark: SparkSession, source, train_share: float = 0.5)
     predicting the training default rate, and the area under the ROC curve
     (NULL unless the held-out loans hold both outcomes).  No rows when no
     loan has closed.
-
-    The AUC needs no global row sort: held-out loans are grouped by predicted
-    probability, a running sum over the distinct probabilities gives each
-    group the negatives below it, and every held-out default then counts
-    those plus half the negatives tied with it.
     """
     ledger = as_ledger(spark, source)
     t = backtest_cutoff(spark, ledger, train_share)
     if t is None:
         return spark.createDataFrame([], BACKTEST_SCHEMA)
-    s = scored_as_of(spark, ledger, t)
-    held = F.col("outcome").isin("defaulted", "repaid")
-    y = (F.col("outcome") == "defaulted").cast("double")
-    per_p = s.where(held).groupBy("default_probability").agg(F.sum(F.lit(1.0) - y).alias("neg"))
-    below = Window.orderBy("default_probability").rowsBetween(Window.unboundedPreceding, -1)
-    beaten = per_p.select(
-        "default_probability",
-        (F.coalesce(F.sum("neg").over(below), F.lit(0.0)) + F.lit(0.5) * F.col("neg")).alias("beaten"),
-    )
-    s = s.join(beaten, "default_probability", "left")
+    ended = F.when(F.col("outcome") == "defaulted", 1.0).when(F.col("outcome") == "repaid", 0.0)
+    scored = scored_as_of(spark, ledger, t).withColumn("ended", ended).cache()
+    known = scored.where(F.col("ended").isNotNull() & F.col("default_probability").isNotNull())
+    auc = None
+    if known.select("ended").distinct().count() == 2:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="default_probability", labelCol="ended", numBins=0).evaluate(known)
     rate = F.col("trained_defaults") / F.col("trained_on_loans")
-    pos = held & (F.col("outcome") == "defaulted")
-    agg = s.agg(
-        F.count(F.lit(1)).alias("scored_loans"),
-        F.first("method", ignorenulls=True).alias("method"),
-        F.max("trained_on_loans").alias("trained_on_loans"),
-        F.max("trained_defaults").alias("trained_defaults"),
-        F.count(F.when(held, F.lit(1))).alias("held_out_loans"),
-        F.count(F.when(pos, F.lit(1))).alias("held_out_defaults"),
-        F.avg(F.when(held, F.pow(F.col("default_probability") - y, 2))).alias("brier_score"),
-        F.avg(F.when(held, F.pow(rate - y, 2))).alias("base_rate_brier_score"),
-        F.sum(F.when(pos, F.col("beaten"))).alias("wins"),
-    )
-    negatives = F.col("held_out_loans") - F.col("held_out_defaults")
-    auc = F.when((F.col("held_out_defaults") > 0) & (negatives > 0),
-                 F.col("wins") / (F.col("held_out_defaults") * negatives))
-    return agg.select(
+    size = lambda c: F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
+    return scored.agg(
         F.lit(t).cast("timestamp").alias("as_of"),
-        "method",
-        F.coalesce("trained_on_loans", F.lit(0)).cast("bigint").alias("trained_on_loans"),
-        F.coalesce("trained_defaults", F.lit(0)).cast("bigint").alias("trained_defaults"),
-        F.col("scored_loans").cast("bigint"),
-        F.col("held_out_loans").cast("bigint"),
-        F.col("held_out_defaults").cast("bigint"),
-        "brier_score", "base_rate_brier_score",
-        auc.alias("auc"),
+        F.first("method", ignorenulls=True).alias("method"),
+        size("trained_on_loans"),
+        size("trained_defaults"),
+        F.count(F.lit(1)).alias("scored_loans"),
+        F.count("ended").alias("held_out_loans"),
+        F.count_if(F.col("ended") == 1.0).alias("held_out_defaults"),
+        F.avg(F.pow(F.col("default_probability") - F.col("ended"), 2)).alias("brier_score"),
+        F.avg(F.pow(rate - F.col("ended"), 2)).alias("base_rate_brier_score"),
+        F.lit(auc).cast("double").alias("auc"),
     )

@@ -75,12 +75,12 @@ def _features(spark, rows):
 
 
 def test_default_model_ranks_held_out_loans(spark):
-    # Made-up loans for the test: defaults are old, unpaid and long silent.
+    # Made-up loans for the test: defaults are behind and have paid little.
     def loan(i, bad):
         j = (i % 5) / 10.0
         if bad:
-            return (1.0, 0.5 + j, 10.0, 20.0, 120.0 + 10 * i, 0.0, 0.0, 0.0, 90.0 + 5 * i)
-        return (0.0, 0.5 + j, 10.0, 20.0, 100.0 + 7 * i, 6.0 + i % 3, 8.0, 0.5 + j, 10.0 + i % 7)
+            return (1.0, 2.0 + j, 0.0, 0.1 * j, 60.0 + 5 * i, 10.0 + j)
+        return (0.0, j, j / 2, 0.2 + j, 50.0 + 7 * i, 10.0 + j)
 
     train = [loan(i, i % 4 == 0) for i in range(40)]
     held = [loan(i, i % 4 == 0) for i in range(40, 60)]
@@ -97,7 +97,7 @@ def test_default_model_ranks_held_out_loans(spark):
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_features_stop_at_the_close(spark, request, folder):
     path = request.getfixturevalue(folder)
-    feats = {int(r["nft_id"]): r for r in risk.loan_features(spark, path).collect()}
+    feats = {int(r["nft_id"]): r for r in risk.loan_history(spark, path).where("is_last").collect()}
     life = {int(r["nft_id"]): r for r in loans.loan_lifecycle(spark, path).collect()}
     assert feats.keys() == life.keys()
     for nft, f in feats.items():
