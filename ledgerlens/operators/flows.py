@@ -24,32 +24,24 @@ def attach_calls(transfers: DataFrame, txs: DataFrame, columns: Sequence[str | C
     return transfers.join(tx, "tx_hash", "inner")
 
 
-def leg_totals(
-    legs: DataFrame, party: str, out_prefix: str, value: str | None = "value"
-) -> DataFrame:
-    """Per (tx_hash, party): number of legs and, optionally, their value sum."""
-    aggs = [F.count(F.lit(1)).alias(f"{out_prefix}_legs")]
-    if value is not None:
-        aggs.append(F.sum(value).cast(DEC).alias(f"{out_prefix}_value"))
-    return legs.groupBy(F.col("tx_hash"), F.col(party).alias("caller")).agg(*aggs)
-
-
-def match_legs(calls: DataFrame, payments: DataFrame, mints: DataFrame) -> DataFrame:
+def match_legs(calls: DataFrame, legs: DataFrame) -> DataFrame:
     """Per call: payment legs from the caller and mint legs to the caller.
 
-    ``calls`` has tx_hash and caller; ``payments`` and ``mints`` come from
-    :func:`leg_totals`.  Adds ``pairs = payments x mints`` and
+    ``calls`` has tx_hash and caller; ``legs`` has tx_hash, party, value and
+    ``is_payment`` (else it is a mint).  Adds ``pairs = payments x mints`` and
     ``paired_value = payment value x mints``: what a pairwise join of the two
-    legs would count and sum.
+    kinds would count and sum.
     """
-    j = (
-        calls.join(payments, ["tx_hash", "caller"], "left")
-        .join(mints, ["tx_hash", "caller"], "left")
-        .withColumn("payment_legs", F.coalesce("payment_legs", F.lit(0)))
-        .withColumn("mint_legs", F.coalesce("mint_legs", F.lit(0)))
-        .withColumn("payment_value", F.coalesce("payment_value", F.lit(0).cast(DEC)))
-        .withColumn("mint_value", F.coalesce("mint_value", F.lit(0).cast(DEC)))
+    paid = F.col("is_payment")
+    totals = legs.groupBy("tx_hash", F.col("party").alias("caller")).agg(
+        F.count_if(paid).alias("payment_legs"), F.count_if(~paid).alias("mint_legs"),
+        F.sum(F.when(paid, F.col("value"))).cast(DEC).alias("payment_value"),
+        F.sum(F.when(~paid, F.col("value"))).cast(DEC).alias("mint_value"),
     )
+    j = calls.join(totals, ["tx_hash", "caller"], "left").withColumns({
+        **{c: F.coalesce(c, F.lit(0)) for c in ("payment_legs", "mint_legs")},
+        **{c: F.coalesce(c, F.lit(0).cast(DEC)) for c in ("payment_value", "mint_value")},
+    })
     return j.withColumn("pairs", F.col("payment_legs") * F.col("mint_legs")).withColumn(
         "paired_value", (F.col("payment_value") * F.col("mint_legs").cast("decimal(20,0)")).cast(DEC)
     )

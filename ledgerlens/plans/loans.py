@@ -13,7 +13,6 @@ from ledgerlens.operators.flows import first_by
 from ledgerlens.operators.selection import select_calls, select_transfers
 from ledgerlens.operators.series import align_series, calendar_spine, moving_averages, running_total, trailing_sum
 from ledgerlens.plans import reports as R
-from ledgerlens.plans.holders import qualifying_deposits
 from ledgerlens.sources.ledger import Ledger, as_ledger
 
 DEC = "decimal(38,0)"
@@ -168,6 +167,38 @@ def total_repaid_daily(spark: SparkSession, source) -> DataFrame:
     ).orderBy(F.col("day").desc())
 
 
+def call_totals_monthly(ledger: Ledger) -> DataFrame:
+    """Per month: stablecoin deposited, paid down and repaid early, and successful
+    default calls.  Calls and transfers are read once and met by transaction."""
+    cfg = ledger.cfg
+    to_pool = F.col("to_address") == F.lit(cfg.pool)
+    calls_method = lambda name: F.coalesce(starts_with_selector("data", cfg.value(name)), F.lit(False))
+    pool_method = lambda name: F.coalesce(to_pool, F.lit(False)) & calls_method(name)
+    calls = ledger.txs.where(to_pool | calls_method("paydown")).select(
+        "tx_hash", "block_time", F.col("from_address").alias("caller"),
+        calls_method("paydown").alias("is_paydown"), pool_method("deposit").alias("is_deposit"),
+        pool_method("early_repay").alias("is_early"), (pool_method("default") & F.col("success")).alias("is_default"),
+    )
+    paid, own = F.col("is_payment"), F.col("party") == F.col("caller")
+    kinds = ["is_paydown", "is_deposit", "is_early", "is_default"]
+    per_call = calls.join(R.pool_legs(ledger), "tx_hash", "left").groupBy("tx_hash", "block_time", *kinds).agg(
+        F.sum(F.when(paid, F.col("value"))).cast(DEC).alias("inflow"),
+        F.sum(F.when(paid & own, F.col("value"))).cast(DEC).alias("from_caller"),
+        F.count_if(~paid & own).alias("mints"),
+    )
+    amounts = {
+        "deposits": F.when(F.col("is_deposit") & (F.col("mints") > 0), F.col("from_caller")),
+        "paydown": F.when(F.col("is_paydown"), F.col("inflow")),
+        "early": F.when(F.col("is_early"), F.col("from_caller")),
+    }
+    counted = per_call.select("block_time", "is_default", *[v.alias(k) for k, v in amounts.items()]).where(
+        F.col("is_default") | F.coalesce(*amounts).isNotNull()
+    )
+    return counted.groupBy(month_date("block_time").alias("month")).agg(
+        *[F.sum(c).cast(DEC).alias(c) for c in amounts], F.count_if("is_default").alias("defaults")
+    )
+
+
 def protocol_summary_monthly(spark: SparkSession, source) -> DataFrame:
     """Deposits, pay-downs, early repayments, new loans, defaults and queue
     flows per calendar month, side by side (0 where a part is missing)."""
@@ -175,13 +206,8 @@ def protocol_summary_monthly(spark: SparkSession, source) -> DataFrame:
     cfg = ledger.cfg
     month = month_date("block_time").alias("month")
     parts = [
-        qualifying_deposits(ledger).groupBy(month).agg(F.sum("payment_value").cast(DEC).alias("deposits")),
-        R.stable_inflows(ledger).where("is_paydown").groupBy(month).agg(F.sum("value").cast(DEC).alias("paydown")),
-        early_repay_payments(ledger).groupBy(month).agg(F.sum("value").cast(DEC).alias("early")),
+        call_totals_monthly(ledger),
         R.loan_mints(ledger).groupBy(month).agg(F.count(F.lit(1)).alias("new_loans")),
-        select_calls(ledger.txs, cfg.pool, cfg.value("default"), succeeded=True).groupBy(month).agg(
-            F.count(F.lit(1)).alias("defaults")
-        ),
         R.redeemer_events(ledger).groupBy(month).agg(
             F.sum(F.when(F.col("event_type") == "inflow", F.col("amount"))).cast(DEC).alias("qin"),
             F.sum(F.when(F.col("event_type") == "withdrawal", F.col("amount"))).cast(DEC).alias("qout"),

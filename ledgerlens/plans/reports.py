@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.config import ZERO_ADDRESS
 from ledgerlens.functions.amounts import annualised_rate, days_to_clear, fee_buffer, scale_amount
 from ledgerlens.functions.time import bucket_time
 from ledgerlens.functions.words import starts_with_selector
@@ -19,7 +20,6 @@ from ledgerlens.operators.decode import decode_call_args, decode_event_data, dec
 from ledgerlens.operators.flows import (
     attach_calls,
     conditional_split,
-    leg_totals,
     match_legs,
     pivot_flows,
     tagged_union,
@@ -105,6 +105,19 @@ def inflow_split_weekly(spark: SparkSession, source) -> DataFrame:
 
 
 # --------------------------------------------------------------- deposits
+def pool_legs(ledger: Ledger) -> DataFrame:
+    """Stable transfers to the pool (``is_payment``) and mints of pool shares, read
+    in one pass, each with the ``party`` that paid or received."""
+    cfg = ledger.cfg
+    token, giver, taker = F.col("contract_address"), F.col("from_address"), F.col("to_address")
+    paid = (token == F.lit(cfg.stable)) & (taker == F.lit(cfg.pool))
+    minted = (token == F.lit(cfg.pool)) & (giver == F.lit(ZERO_ADDRESS))
+    is_payment = token == F.lit(cfg.stable)
+    return ledger.distinct(ledger.tokens.where(paid | minted)).select(
+        "tx_hash", F.when(is_payment, giver).otherwise(taker).alias("party"), is_payment.alias("is_payment"), "value"
+    )
+
+
 def deposit_calls(ledger: Ledger) -> DataFrame:
     """Deposit calls to the pool with their payment and share-mint legs.
 
@@ -116,17 +129,7 @@ def deposit_calls(ledger: Ledger) -> DataFrame:
     calls = select_calls(ledger.txs, cfg.pool, cfg.value("deposit")).select(
         "tx_hash", "block_time", F.col("from_address").alias("caller")
     )
-    pay = ledger.distinct(select_transfers(ledger.tokens, cfg.stable, recipient=cfg.pool))
-    mint = ledger.distinct(select_mints(ledger.tokens, [cfg.pool]))
-    # Only legs of deposit calls matter: a semi join shrinks both before grouping.
-    keys = calls.select("tx_hash")
-    pay = pay.join(keys, "tx_hash", "left_semi")
-    mint = mint.join(keys, "tx_hash", "left_semi")
-    return match_legs(
-        calls,
-        leg_totals(pay, "from_address", "payment"),
-        leg_totals(mint, "to_address", "mint"),
-    )
+    return match_legs(calls, pool_legs(ledger))
 
 
 def deposits_daily(spark: SparkSession, source) -> DataFrame:
