@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,12 +21,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep state write there.  The setting is read
-    from the session (or the context's checkpoint directory); it is an error
-    to run such a job without one.
+    from the session (or the context's checkpoint directory).  Where neither is
+    set, a session on one machine gets a new temporary folder; on a cluster it is
+    an error, as no local folder is shared.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        d = tempfile.mkdtemp(prefix="ledgerlens-")
     if not d:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; stateful jobs need a shared folder"
