@@ -75,14 +75,17 @@ def _prefix_sums(e: DataFrame, account: str, order: Sequence[str]) -> DataFrame:
 def _carry_merge(pts: DataFrame, account: str, points_per_range: int) -> DataFrame:
     """For every start point: the inflow and withdrawal current at it and the
     next point's position, with each account cut into position ranges."""
-    acct = pts.groupBy(account).agg(
-        F.max(F.when(F.col("is_end"), F.col("pos"))).alias("total"), F.count(F.lit(1)).alias("_n")
-    )
+    # Totals of an account reach its points by chunk, so a busy account's points
+    # need not meet in one task.
+    whole = Window.partitionBy(account)
+    acct = pts.groupBy(account, "_c").agg(
+        F.max(F.when(F.col("is_end"), F.col("pos"))).alias("_end"), F.count(F.lit(1)).alias("_points")
+    ).select(account, "_c", F.max("_end").over(whole).alias("total"), F.sum("_points").over(whole).alias("_n"))
     k = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(points_per_range)))
     # Monotone in pos, which is all the split needs; the exact order inside a
     # range still comes from the decimal positions.
     rng = F.when(F.col("total") > 0, F.least(k - 1, F.floor(F.col("pos").cast("double") / F.col("total").cast("double") * k)))
-    pts = pts.join(acct, account).withColumn("_r", F.coalesce(rng, F.lit(0)).cast("long"))
+    pts = pts.join(acct, [account, "_c"]).withColumn("_r", F.coalesce(rng, F.lit(0)).cast("long"))
     order = ["pos", "is_end"]
     wr = Window.partitionBy(account, "_r").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wn = Window.partitionBy(account, "_r").orderBy(*order)
@@ -143,15 +146,15 @@ def fifo_match(
     e = _prefix_sums(e, account, order)
     none = F.lit(None).cast(id_type)
     starts_in = e.where(F.col(is_inflow) & (F.col("amt") > 0)).select(
-        account, (F.col("I") - F.col("amt")).cast(DEC).alias("pos"),
+        account, "_c", (F.col("I") - F.col("amt")).cast(DEC).alias("pos"),
         F.col(event_id).alias("in_id"), none.alias("out_id"), F.lit(False).alias("is_end"),
     )
     starts_out = e.where(~F.col(is_inflow) & (F.col("C") > F.col("C_prev"))).select(
-        account, F.col("C_prev").alias("pos"), none.alias("in_id"), F.col(event_id).alias("out_id"),
+        account, "_c", F.col("C_prev").alias("pos"), none.alias("in_id"), F.col(event_id).alias("out_id"),
         F.lit(False).alias("is_end"),
     )
-    ends = e.groupBy(account).agg(F.max("C").cast(DEC).alias("pos")).select(
-        account, "pos", none.alias("in_id"), none.alias("out_id"), F.lit(True).alias("is_end"),
+    ends = e.groupBy(account).agg(F.max("C").cast(DEC).alias("pos"), F.max("_c").alias("_c")).select(
+        account, "_c", "pos", none.alias("in_id"), none.alias("out_id"), F.lit(True).alias("is_end"),
     )
     seg = _carry_merge(starts_in.unionByName(starts_out).unionByName(ends), account, points_per_range)
     seg = seg.where(
