@@ -4,7 +4,10 @@ Every block of text gives points to the elements around it: one, one for each
 comma, and one for each hundred characters.  An element's points count less the
 more of its text is links.  The element with the most points is the article; if
 an ``article`` or ``main`` element holds it, that is.  Neighbours that look like
-text are kept with it.  Menus, forms, adverts and the like are left out before.
+text are kept with it.  Menus, forms, adverts and the like are left out before:
+by their tag, or by a class, id or role that names nothing else.  Where only part
+of a name says so, as in ``related-work``, the element goes if it is mostly links
+and a small part of the page, but for articles and headings in it.
 """
 
 from __future__ import annotations
@@ -40,6 +43,11 @@ _OTHER = {
     "overlay", "newsletter", "subscribe", "subscription", "signup", "login", "search", "share", "sharing", "social", "related", "recommended", "widget",
 }
 _WITHOUT = {"no", "has", "with", "without"}
+_NEVER_BY_NAME = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: An element with part of its name in ``_OTHER`` goes from this share of its text
+#: in links on, up to this share of the page's text.
+_MOSTLY_LINKS = 0.5
+_SMALL_PART = 0.25
 #: Opening one of these ends an open element of the second set, within the third.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -48,19 +56,25 @@ _ENDS = {
 _SCOPE = {"article", "main", "section", "div", "td", "th", "li", "dd", "blockquote", "body", "html", "table", "aside", "footer", "header", "form", "nav"}
 
 
-def _is_other(tag: str, attributes: str) -> bool:
+def _is_other(tag: str, attributes: str) -> bool | None:
+    """Whether an element is left out; None if its links and length have to tell."""
     if tag in _LEFT_OUT:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
     if _HIDDEN.search(attributes):
         return True
+    if tag in _NEVER_BY_NAME:
+        return False
+    other: bool | None = False
     for found in _NAMES.finditer(attributes):
         for name in (found[1] or found[2] or found[3] or "").split():
-            words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
-            if not _WITHOUT.intersection(words) and _OTHER.intersection(words):
+            words = set(re.findall(r"[^\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+            if words and words <= _OTHER:
                 return True
-    return False
+            if words & _OTHER and not words & _WITHOUT:
+                other = None
+    return other
 
 
 class Page:
@@ -70,6 +84,7 @@ class Page:
     def __init__(self, source: str):
         self.tag, self.parent = ["#page"], [-1]
         self.blocks: list[tuple[int, str, int]] = []
+        doubtful: set[int] = set()
         stack: list[tuple[str, int, bool]] = [("#page", 0, False)]  # tag, nearest block element, left out
         parts: list[str] = []
         links = linked = 0
@@ -128,16 +143,37 @@ class Page:
             if tag in _VOID:
                 parts.append(" " if tag == "br" else "")
                 continue
-            left_out = stack[-1][2] or _is_other(tag, found[3] or found[6] or "")
+            other = _is_other(tag, found[3] or found[6] or "")
+            left_out = stack[-1][2] or bool(other)
             element = stack[-1][1]
             if tag not in _INLINE:
                 self.tag.append(tag)
                 self.parent.append(element)
                 element = len(self.tag) - 1
+                if other is None:
+                    doubtful.add(element)
             links += tag == "a"
             stack.append((tag, element, left_out))
         add(source[at:])
         flush()
+        if doubtful:
+            self._leave_out_links(doubtful)
+
+    def _leave_out_links(self, doubtful: set[int]) -> None:
+        length, linked = self._lengths()
+        gone = {e for e in doubtful if linked[e] >= _MOSTLY_LINKS * length[e] and length[e] <= _SMALL_PART * length[0]}
+        # Articles and headings stay, as a headline is often a link of its own.
+        first = lambda element: next((up for up in self.above(element) if up in gone or self.tag[up] in _NEVER_BY_NAME), 0)
+        self.blocks = [block for block in self.blocks if first(block[0]) not in gone]
+
+    def _lengths(self) -> tuple[list[int], list[int]]:
+        """Characters of each element's text, and those of them in links."""
+        length, linked = ([0] * len(self.tag) for _ in range(2))
+        for element, text, in_links in self.blocks:
+            for up in self.above(element):
+                length[up] += len(text)
+                linked[up] += in_links
+        return length, linked
 
     def above(self, element: int) -> Iterator[int]:
         while element >= 0:
@@ -145,13 +181,12 @@ class Page:
             element = self.parent[element]
 
     def main_blocks(self) -> list[str]:
-        points, length, linked = ([0.0] * len(self.tag) for _ in range(3))
-        for element, text, in_links in self.blocks:
+        points = [0.0] * len(self.tag)
+        length, linked = self._lengths()
+        for element, text, _ in self.blocks:
             own = 1 + text.count(",") + len(text) / 100
             text_element = self.tag[element] in ("p", "li", "pre", "td", "blockquote", "dd", "h1", "h2", "h3", "h4", "h5", "h6")
             for level, up in enumerate(self.above(element)):
-                length[up] += len(text)
-                linked[up] += in_links
                 # The element around a paragraph gets all its points, the next half, then ever less.
                 if not text_element or level:
                     points[up] += own / max(1, 2 * (level - text_element))
@@ -167,7 +202,7 @@ class Page:
             return [text for element, text, in_links in self.blocks if self._belongs(element, best, score, length, linked)]
         return [text for element, text, _ in self.blocks if best in self.above(element)]
 
-    def _belongs(self, element: int, best: int, score: list[float], length: list[float], linked: list[float]) -> bool:
+    def _belongs(self, element: int, best: int, score: list[float], length: list[int], linked: list[int]) -> bool:
         below = element
         for up in self.above(element):
             if up == best:

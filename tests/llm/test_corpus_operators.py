@@ -147,6 +147,20 @@ def test_article_is_cut_from_the_page(spark):
     assert got.columns == ["page_id", "row", "text"] and [r.text for r in got.orderBy("page_id").collect()] == ["", "", "a\nb", "a < b, c > d <"]
 
 
+def test_names_that_only_contain_a_noise_word_keep_their_text():
+    text = "<p>One, two, three, and some more words to read.</p>"
+    links = "<ul><li><a href=a>Another page</a><li><a href=b>And one more</a></ul>"
+    want = "One, two, three, and some more words to read."
+    for page in (
+        f"<article class='post category-social tag-search'>{text}</article>", f"<article class=social>{text}</article>",
+        f"<div class='layout-right-sidebar'><article>{text}</article></div>", f"<div class='layout-right-sidebar'><div>{text}</div></div>",
+    ):
+        assert main_text(page) == want
+    inside = f"<div class='post-header'><h2 id='side-effects'><a href=c>Side effects</a></h2></div>{text}<section id='related-work'><h3 class=notice>Related work</h3>{text * 4}</section>"
+    noise = f"<div class='related-posts'>{links}</div><div class='social-share'>Share, please, now</div>"
+    assert main_text(f"<article>{inside}{noise}</article>").split("\n") == ["Side effects", want, "Related work", *[want] * 4]
+
+
 def test_mixture_meets_its_margins(spark, docs, none):
     rng = random.Random(4)
     many = [(i, sentence(rng, 30), rng.choice(["en", "en", "en", "de"]), rng.choice("aaaaaab"), None, None, None) for i in range(1500)]
