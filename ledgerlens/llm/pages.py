@@ -3,8 +3,8 @@
 Every block of text gives points to the elements around it: one, one for each
 comma, and one for each hundred characters.  An element's points count less the
 more of its text is links.  The element with the most points is the article; if
-an ``article`` or ``main`` element holds it, that is.  Neighbours that look like
-text are kept with it.  Menus, forms, adverts and the like are left out before:
+an ``article`` or ``main`` element holds it, that is.  Otherwise all text beside
+it that is not mostly links is kept with it, however short.  Menus, forms, adverts and the like are left out before:
 by their tag, or by a class, id or role that names nothing else.  Where only part
 of a name says so, as in ``related-work``, the element goes if it is mostly links
 and a small part of the page, but for articles and headings in it.
@@ -48,6 +48,8 @@ _NEVER_BY_NAME = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5
 #: in links on, up to this share of the page's text.
 _MOSTLY_LINKS = 0.5
 _SMALL_PART = 0.25
+#: Text with a smaller share in links is part of a page that marks no article.
+_FEW_LINKS = 0.3
 #: Opening one of these ends an open element of the second set, within the third.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -199,19 +201,18 @@ class Page:
                 best = up
                 break
         else:
-            return [text for element, text, in_links in self.blocks if self._belongs(element, best, score, length, linked)]
+            around = set(self.above(best))
+            return [text for element, text, in_links in self.blocks if in_links < _FEW_LINKS * len(text) or self._belongs(element, best, around, score, length, linked)]
         return [text for element, text, _ in self.blocks if best in self.above(element)]
 
-    def _belongs(self, element: int, best: int, score: list[float], length: list[int], linked: list[int]) -> bool:
-        below = element
+    def _belongs(self, element: int, best: int, around: set[int], score: list[float], length: list[int], linked: list[int]) -> bool:
+        """Whether a block with many links is in the best element, or in one beside
+        it that has few links or a fifth of its points."""
         for up in self.above(element):
-            if up == best:
+            if up in around:
+                return up == best
+            if linked[up] < _FEW_LINKS * length[up] or score[up] >= 0.2 * score[best]:
                 return True
-            if up == self.parent[best]:
-                # A neighbour: with a fifth of the points, or a paragraph or heading that is not mostly links.
-                plain = linked[below] < 0.3 * max(length[below], 1)
-                return below == element == up or score[below] >= 0.2 * score[best] or (plain and self.tag[below] in ("p", "h1", "h2", "h3", "blockquote", "pre"))
-            below = up
         return False
 
 

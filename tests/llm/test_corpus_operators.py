@@ -161,6 +161,15 @@ def test_names_that_only_contain_a_noise_word_keep_their_text():
     assert main_text(f"<article>{inside}{noise}</article>").split("\n") == ["Side effects", want, "Related work", *[want] * 4]
 
 
+def test_short_sections_stay_beside_a_long_one():
+    words = lambda n: f"Part {n}, " + "with, some, more, words " * 20 + "end."
+    section = lambda *parts: "<section>" + "".join(f"<p>{words(n)}</p>" for n in parts) + "</section>"
+    want = "\n".join(words(n) for n in range(13))
+    links = "<div><a href=a>Another page</a> <a href=b>And one more</a></div>"
+    assert main_text(f"<div>{section(*range(10))}{section(10)}{section(11)}{section(12)}{links}</div>") == want
+    assert main_text(f"<div><div>{section(*range(10))}</div><div>{section(10)}</div></div><div>{section(11)}{section(12)}</div>{links}") == want
+
+
 def test_mixture_meets_its_margins(spark, docs, none):
     rng = random.Random(4)
     many = [(i, sentence(rng, 30), rng.choice(["en", "en", "en", "de"]), rng.choice("aaaaaab"), None, None, None) for i in range(1500)]
