@@ -73,6 +73,15 @@ def test_repeated_passages_match_brute_force(docs, none, rows):
     assert passage_report(none).count() == 0
 
 
+def test_rows_without_an_id_are_not_taken_for_each_other(spark):
+    passage = " ".join(f"word{i}" for i in range(13))
+    texts = [f"before it {passage} 14966", "short 61641"]  # alike in a 32-bit Murmur3 hash
+    docs = spark.createDataFrame([(1, passage), *[(None, t) for t in texts]], "doc_id long, text string")
+    assert docs.where("doc_id is null").select(F.hash("text")).distinct().count() == 1
+    got = {(r.kept_text, r.n_removed) for r in passage_report(docs).collect()}
+    assert got == {(passage, 0), ("before it 14966", 13), ("short 61641", 0)}
+
+
 def test_near_copies_share_a_group(docs, none, rows):
     got = {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs.where("doc_id is not null")).collect()}
     assert {(0, 0), (40, 0), (41, 0)} <= got
