@@ -3,7 +3,8 @@
 Tokens are added up per cell of source, language and topic.  Iterative
 proportional fitting (raking) scales the cells, margin after margin, until every
 margin has its target share.  A document is then drawn with the probability of
-its cell.
+its cell.  Cells that are to grow beyond their tokens have their documents taken
+several times: so many whole copies, and one more with the probability left over.
 
 Targets default to tempered shares: a share raised to a power below one, which
 evens out large and small values; topics become equal.  A topic is an area of
@@ -30,7 +31,6 @@ TEMPER = 0.5
 SHARE = 0.5
 _TOLERANCE = 1e-3
 _MOST_ROUNDS = 25
-_STEPS = 64
 
 
 def _project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,21 +86,6 @@ def rake(cells: DataFrame, sources: DataFrame, languages: dict[str, float], topi
     return weighted.select("source", "lang", "topic", "tokens", "weight")
 
 
-def _rate(cells: DataFrame, share: float) -> float:
-    """The factor that makes weights probabilities which keep ``share`` of all
-    tokens; a probability ends at one.  Found on two grids, the second finer."""
-    row = cells.agg(F.sum("tokens").alias("n"), F.min("weight").alias("low"), F.max("weight").alias("high")).first()
-    if not row["n"]:
-        return 1.0
-    low, high = share / row["high"] / 2, 1 / row["low"]
-    for _ in range(2):
-        grid = np.geomspace(low, high, _STEPS)
-        kept = cells.agg(*[F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("weight") * float(s))) for s in grid]).first()
-        at = int(np.searchsorted(np.array(kept) / row["n"], share).clip(1, _STEPS - 1))
-        low, high = grid[at - 1], grid[at]
-    return float(high)
-
-
 def _draw(seed: int) -> Column:
     """A number in [0, 1) that an id always gets."""
     return F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / F.lit(float(1 << 53))
@@ -111,8 +96,9 @@ def mixture(
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang",
 ) -> DataFrame:
     """Per document: its id, ``source``, ``lang``, ``topic``, ``tokens`` (words),
-    ``weight`` (target over present tokens of its cell), ``probability`` and
-    ``selected``.
+    ``weight`` (target over present tokens of its cell), ``probability`` to be in the
+    sample, ``selected`` and ``copies``, how often it is in there.  The sample has
+    about ``share`` of all tokens, copies counted.
 
     Null sources and languages are a value of their own, the empty string.  A text
     without words weighs as one token.  Rows that repeat an id are drawn alike."""
@@ -132,16 +118,18 @@ def mixture(
     margin = lambda by: cells.groupBy(by).agg(F.sum("tokens").alias("tokens"))
     small = lambda by, power: {r[by]: r["target"] for r in _tempered(margin(by), by, power).collect()}
     weights = written(rake(cells, _tempered(margin("source"), "source", temper), small("lang", temper), small("topic", 0.0)), "mixture")
-    rate = _rate(weights, share)
-    chances = weights.select("source", "lang", "topic", "weight", F.least(F.lit(1.0), F.col("weight") * rate).alias("probability"))
-    drawn = known.join(chances, ["source", "lang", "topic"]).withColumn("selected", _draw(seed) < F.col("probability"))
-    return drawn.select(F.col("id").alias(id_col), "source", "lang", "topic", "tokens", "weight", "probability", "selected")
+    # The weights keep the sum of all tokens, so times the share they are mean numbers of copies.
+    mean = F.col("weight") * float(share)
+    chances = weights.select("source", "lang", "topic", "weight", F.least(F.lit(1.0), mean).alias("probability"), F.floor(mean).alias("whole"), (mean - F.floor(mean)).alias("rest"))
+    drawn = known.join(chances, ["source", "lang", "topic"]).withColumn("copies", (F.col("whole") + (_draw(seed) < F.col("rest")).cast("int")).cast("int"))
+    return drawn.select(F.col("id").alias(id_col), "source", "lang", "topic", "tokens", "weight", "probability", (F.col("copies") > 0).alias("selected"), "copies")
 
 
 def sample_mixture(docs: DataFrame, share: float = SHARE, temper: float = TEMPER, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> DataFrame:
-    """The drawn documents, all columns kept.  A row without an id has no draw and
-    is left out.  Otherwise as :func:`mixture`."""
+    """The drawn documents, all columns kept, each as often as it has copies.  A row
+    without an id has no draw and is left out.  Otherwise as :func:`mixture`."""
     drawn = mixture(docs, share, temper, seed, id_col, text_col, source_col, lang_col)
-    ids = drawn.where("selected").select(column(id_col).alias("drawn")).distinct()
+    ids = drawn.where("selected").groupBy(column(id_col).alias("drawn")).agg(F.max("copies").alias("copies"))
     rows = nest(docs, text_col, id=column(id_col))
-    return unnest(rows.join(ids, rows["id"] == ids["drawn"], "left_semi"), docs.columns, text_col)
+    taken = rows.join(ids, rows["id"] == ids["drawn"]).select("row", "text", F.explode(F.sequence(F.lit(1), "copies")))
+    return unnest(taken, docs.columns, text_col)

@@ -194,6 +194,22 @@ def test_mixture_meets_its_margins(spark, docs, none):
     assert mixture(none).count() == 0
 
 
+def test_drawn_documents_meet_the_margins_of_a_skewed_corpus(spark):
+    rng = random.Random(6)
+    # One source has a third of the tokens and, but for a few documents, one vocabulary and language.
+    narrow = [(i, sentence(rng, 30, ["omega", "sigma"]) if i % 20 else sentence(rng, 30), "en" if i % 50 else "de", "b", None, None, None) for i in range(2000)]
+    wide = [(i, sentence(rng, 30), rng.choice(["en"] * 9 + ["de"]), "a", None, None, None) for i in range(2000, 6000)]
+    docs = spark.createDataFrame(narrow + wide, SCHEMA)
+    got = mixture(docs).toPandas()
+    assert (got.copies > 1).any() and (got.selected == (got.copies > 0)).all()
+    taken = got.tokens * got.copies
+    assert abs(taken.sum() / got.tokens.sum() - 0.5) < 0.02
+    for by in ("source", "lang", "topic"):
+        target = got.groupby(by).tokens.sum() ** (0 if by == "topic" else 0.5)
+        assert np.allclose(taken.groupby(got[by]).sum() / taken.sum(), target / target.sum(), atol=0.02)
+    assert sample_mixture(docs).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"].to_dict() == got[got.selected].set_index("doc_id").copies.to_dict()
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: junk is full of symbols, rude ones hold an invented insult."""
