@@ -14,6 +14,7 @@ words, each centred on the mean of its language.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,8 @@ TOPIC_BITS = 3
 TEMPER = 0.5
 SHARE = 0.5
 _TOLERANCE = 1e-3
-_MOST_ROUNDS = 25
+_PATIENCE = 25  # rounds to go on while the margins come no closer; a tiny cell needs some to grow
+_GAIN = 0.99
 
 
 def _project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,11 +62,16 @@ def rake(cells: DataFrame, sources: DataFrame, languages: dict[str, float], topi
     ``weight``, the cell's target tokens over its own.
 
     Sources may be many: their factors stay in a table.  Languages and topics are
-    few: one small matrix of sums per round comes to the driver."""
+    few: one small matrix of sums per round comes to the driver.
+
+    Rounds go on until the margins are met or come no closer.  Targets that cannot
+    all be met, as where a source has one language only, are logged as a warning
+    with the difference that remains."""
     spark = cells.sparkSession
     factor = {(lang, topic): 1.0 for lang in languages for topic in topics}
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    for _ in range(_MOST_ROUNDS):
+    least, idle = float("inf"), 0
+    while True:
         table = F.broadcast(spark.createDataFrame([(a, b, f) for (a, b), f in factor.items()] or [("", 0, 1.0)], "lang string, topic int, factor double"))
         scaled = cells.join(table, ["lang", "topic"])
         by_source = scaled.groupBy("source").agg(F.sum(F.col("tokens") * F.col("factor")).alias("now")).join(sources, "source")
@@ -83,6 +90,10 @@ def rake(cells: DataFrame, sources: DataFrame, languages: dict[str, float], topi
                         factor[k] *= target / now
         if off < _TOLERANCE:
             break
+        least, idle = (off, 0) if off < _GAIN * least else (least, idle + 1)
+        if idle == _PATIENCE:
+            logging.getLogger(__name__).warning("Languages and topics are up to %.1f%% off their target weights and come no closer", 100 * off)
+            break
     return weighted.select("source", "lang", "topic", "tokens", "weight")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import language, quality, rules, toxicity
 from ledgerlens.llm.decontaminate import benchmark_hits, drop_contaminated
-from ledgerlens.llm.mixing import mixture, sample_mixture
+from ledgerlens.llm.mixing import mixture, rake, sample_mixture
 from ledgerlens.llm.pages import extract_main_text, main_text
 from ledgerlens.llm.passages import passage_report, remove_repeated_passages
 from ledgerlens.llm.simhash import Trees, _join_up, keep_one_of_each_group, near_duplicate_groups
@@ -210,6 +210,16 @@ def test_drawn_documents_meet_the_margins_of_a_skewed_corpus(spark):
     assert sample_mixture(docs).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"].to_dict() == got[got.selected].set_index("doc_id").copies.to_dict()
 
 
+def test_raking_goes_on_while_it_helps_and_reports_what_remains(spark, caplog):
+    sources = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "source string, target double")
+    tied = [("a", "en", 0, 1000), ("a", "de", 0, 1), ("b", "de", 0, 1000), ("b", "en", 0, 1)]
+    cells = lambda rows: spark.createDataFrame(rows, "source string, lang string, topic int, tokens long")
+    got = rake(cells(tied), sources, {"en": 0.6, "de": 0.4}, {0: 1.0}).toPandas()
+    assert abs((got.tokens * got.weight)[got.lang == "en"].sum() / 2002 - 0.6) < 2e-3 and not caplog.records
+    rake(cells(tied[::2]), sources, {"en": 0.6, "de": 0.4}, {0: 1.0})
+    assert "25.0% off" in caplog.text
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: junk is full of symbols, rude ones hold an invented insult."""
