@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import language, quality, rules, toxicity
 from ledgerlens.llm.decontaminate import benchmark_hits
+from ledgerlens.llm.importance import importance_sample
 from ledgerlens.llm.learning import remainder
 from ledgerlens.llm.mixing import mixture
 from ledgerlens.llm.pages import extract_main_text
@@ -112,3 +113,10 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Weight, probability and draw of each document in a training mixture."""
     return mixture(read_table(spark, folder, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark
+    texts; the rest without a rank."""
+    drawn = importance_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
