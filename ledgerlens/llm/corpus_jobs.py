@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import language, quality, rules, toxicity
+from ledgerlens.llm.collocations import collocations
 from ledgerlens.llm.decontaminate import benchmark_hits
 from ledgerlens.llm.importance import importance_sample
 from ledgerlens.llm.learning import remainder
@@ -120,3 +121,8 @@ def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     texts; the rest without a rank."""
     drawn = importance_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"), least=100, top=2000)
