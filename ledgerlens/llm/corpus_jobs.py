@@ -13,6 +13,7 @@ from ledgerlens.llm.decontaminate import benchmark_hits
 from ledgerlens.llm.importance import importance_sample
 from ledgerlens.llm.learning import remainder
 from ledgerlens.llm.mixing import mixture
+from ledgerlens.llm.neighbours import nearest_neighbours
 from ledgerlens.llm.pages import extract_main_text
 from ledgerlens.llm.passages import passage_report
 from ledgerlens.llm.simhash import near_duplicate_groups
@@ -126,3 +127,8 @@ def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations(read_table(spark, folder, "documents"), least=100, top=2000)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
