@@ -20,6 +20,9 @@ start points is split the same way, by ranges of position: each account's
 line is cut into as many equal ranges as its point count needs, and the
 "current inflow / withdrawal" carried into a range comes from a window
 over the ranges' last values.
+
+The prefix sums and the start points are used several times each, so both are
+written to the shared folder once.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import written
+
 DEC = "decimal(38,0)"
 # Start points per position range in the merge step.
 POINTS_PER_RANGE = 1_000_000
@@ -44,7 +49,7 @@ def _prefix_sums(e: DataFrame, account: str, order: Sequence[str]) -> DataFrame:
     zero = F.lit(0).cast(DEC)
     wl = Window.partitionBy(account, "_c").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     e = e.withColumn("_li", F.sum("_din").over(wl).cast(DEC)).withColumn("_lw", F.sum("_dout").over(wl).cast(DEC))
-    e = e.withColumn("_lmin", F.min(F.col("_li") - F.col("_lw")).over(wl).cast(DEC))
+    e = written(e.withColumn("_lmin", F.min(F.col("_li") - F.col("_lw")).over(wl).cast(DEC)), "fifo")
     blocks = e.groupBy(account, "_c").agg(
         F.sum("_din").cast(DEC).alias("_bi"),
         F.sum("_dout").cast(DEC).alias("_bw"),
@@ -95,6 +100,7 @@ def _carry_merge(pts: DataFrame, account: str, points_per_range: int) -> DataFra
         F.last("out_id", ignorenulls=True).over(wr).alias("_lout"),
         F.lead("pos").over(wn).alias("_lnext"),
     )
+    pts = written(pts, "fifo")
     ranges = pts.groupBy(account, "_r").agg(
         # Start positions are distinct within each family, so these are exact.
         F.max_by("in_id", F.when(F.col("in_id").isNotNull(), F.col("pos"))).alias("_rin"),
@@ -143,7 +149,7 @@ def fifo_match(
         F.when(F.col(is_inflow), a).otherwise(zero).alias("_din"),
         F.when(F.col(is_inflow), zero).otherwise(a).alias("_dout"),
     )
-    e = _prefix_sums(e, account, order)
+    e = written(_prefix_sums(e, account, order), "fifo")
     none = F.lit(None).cast(id_type)
     starts_in = e.where(F.col(is_inflow) & (F.col("amt") > 0)).select(
         account, "_c", (F.col("I") - F.col("amt")).cast(DEC).alias("pos"),
@@ -156,7 +162,7 @@ def fifo_match(
     ends = e.groupBy(account).agg(F.max("C").cast(DEC).alias("pos"), F.max("_c").alias("_c")).select(
         account, "_c", "pos", none.alias("in_id"), none.alias("out_id"), F.lit(True).alias("is_end"),
     )
-    seg = _carry_merge(starts_in.unionByName(starts_out).unionByName(ends), account, points_per_range)
+    seg = _carry_merge(written(starts_in.unionByName(starts_out).unionByName(ends), "fifo"), account, points_per_range)
     seg = seg.where(
         ~F.col("is_end") & F.col("next_pos").isNotNull() & (F.col("next_pos") > F.col("pos"))
         & (F.col("pos") < F.col("total")) & F.col("cur_in").isNotNull() & F.col("cur_out").isNotNull()

@@ -39,7 +39,7 @@ def pool_flows(ledger: Ledger) -> DataFrame:
     cash = (F.col("contract_address") == F.lit(cfg.stable)) & ((came == pool) | (went == pool))
     supply = (F.col("contract_address") == pool) & ((came == zero) | (went == zero))
     per_tx = ledger.distinct(ledger.tokens.where(cash | supply)).groupBy("tx_hash").agg(
-        F.min("block_time").alias("block_time"),
+        F.min("block_time").alias("block_time"), F.min("block_number").alias("block_number"),
         _total(v, cash & (came == pool)).alias("cash_in"), _total(v, cash & (went == pool)).alias("cash_out"),
         _total(v, supply & (went == zero)).alias("minted"), _total(v, supply & (came == zero)).alias("burnt"),
         F.count_if(supply & (went == zero)).alias("mints"),
