@@ -28,20 +28,23 @@ def loans(ledger: Ledger) -> DataFrame:
     )
 
 
-def closing_calls(ledger: Ledger) -> DataFrame:
-    """Per loan id (the call's first argument): the earliest successful pool
-    call of each closing method, ``early_repay_at`` and ``default_at``, read
-    from the transaction table in one pass."""
+def closing_call_rows(ledger: Ledger) -> DataFrame:
+    """Successful pool calls that repay a loan early or declare its default: loan id
+    (the call's first argument), time and ``is_default``."""
     cfg = ledger.cfg
-    sels = {"early_repay": cfg.value("early_repay"), "default": cfg.value("default")}
-    calls = select_calls(ledger.txs, cfg.pool, succeeded=True).where(
-        starts_with_selector("data", sels["early_repay"]) | starts_with_selector("data", sels["default"])
-    )
-    ids = calls.select(
-        word_value(call_arg("data", 0)).alias("nft_id"), "block_time", selector("data").alias("sel")
+    repay, default = cfg.value("early_repay"), cfg.value("default")
+    calls = select_calls(ledger.txs, cfg.pool, succeeded=True).where(starts_with_selector("data", repay) | starts_with_selector("data", default))
+    return calls.select(
+        word_value(call_arg("data", 0)).alias("nft_id"), "block_time", (selector("data") == F.lit(default)).alias("is_default")
     ).where(F.col("nft_id").isNotNull())
-    return ids.groupBy("nft_id").agg(
-        *[F.min(F.when(F.col("sel") == F.lit(v), F.col("block_time"))).alias(f"{k}_at") for k, v in sels.items()]
+
+
+def closing_calls(ledger: Ledger) -> DataFrame:
+    """Per loan id: the earliest closing call of each kind, ``early_repay_at`` and
+    ``default_at``, read from the transaction table in one pass."""
+    return closing_call_rows(ledger).groupBy("nft_id").agg(
+        F.min(F.when(~F.col("is_default"), F.col("block_time"))).alias("early_repay_at"),
+        F.min(F.when(F.col("is_default"), F.col("block_time"))).alias("default_at"),
     )
 
 
