@@ -1,0 +1,8 @@
+-- Shares that three wallets pass in a circle, and what can have gone all the way round.
+WITH own AS (SELECT value_bytes AS v FROM protocol_registry UNION ALL SELECT unhex(repeat('00', 20))),
+moves AS (SELECT from_address AS s, to_address AS d, CAST(SUM(value) AS DOUBLE) / 1e6 AS shares
+          FROM (SELECT DISTINCT tx_hash, log_index, from_address, to_address, value FROM token_transfers
+                WHERE contract_address = (SELECT value_bytes FROM protocol_registry WHERE name = 'pool'))
+          WHERE from_address <> to_address AND from_address NOT IN (SELECT v FROM own) AND to_address NOT IN (SELECT v FROM own) GROUP BY 1, 2)
+SELECT x.s AS wallet_a, y.s AS wallet_b, z.s AS wallet_c, LEAST(x.shares, y.shares, z.shares) AS passed_shares
+FROM moves x JOIN moves y ON y.s = x.d JOIN moves z ON z.s = y.d AND z.d = x.s WHERE x.s < y.s AND x.s < z.s

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ZERO_ADDRESS
 from ledgerlens.functions.amounts import scale_amount
+from ledgerlens.operators.carry import so_far
 from ledgerlens.operators.fifo import fifo_match
 from ledgerlens.operators.graph import connected_components, shortest_hops
 from ledgerlens.operators.selection import select_calls, select_transfers
 from ledgerlens.plans import reports as R
-from ledgerlens.sources.ledger import as_ledger
+from ledgerlens.session import written
+from ledgerlens.sources.ledger import Ledger, as_ledger
 
 DEC = "decimal(38,0)"
 # Block-number span of one chunk of a holder's events in the FIFO matching
 # (about a day of blocks at two-second block times).
 BLOCKS_PER_CHUNK = 50_000
+QUEUE_ORDER = ["block_number", "tx_hash", "log_index"]
+#: Days whose payouts say how fast the queue moves.
+RATE_DAYS = 30
 
 
 def wallet_link_components(spark: SparkSession, source) -> DataFrame:
@@ -63,17 +68,23 @@ def collateral_hop_paths(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def queue_events(ledger: Ledger) -> tuple[DataFrame, DataFrame]:
+    """Requests and payouts of the redemption queue that name a holder and an amount,
+    and what each payout took from which request: a holder's oldest come first."""
+    ev = R.redeemer_events(ledger).where(F.col("holder").isNotNull() & F.col("amount").isNotNull()).select(
+        "holder", "block_number", "tx_hash", "log_index", "block_time", "amount",
+        F.struct("block_number", "tx_hash", "log_index").alias("event_id"), (F.col("event_type") == "inflow").alias("is_inflow"),
+    )
+    ev = written(ev, "redemption-queue")
+    return ev, fifo_match(ev, "holder", QUEUE_ORDER, F.floor(F.col("block_number") / F.lit(BLOCKS_PER_CHUNK)))
+
+
 def redemption_wait_measured(spark: SparkSession, source) -> DataFrame:
     """Measured wait of each redemption request: each holder's withdrawals
     consume that holder's oldest unconsumed inflows first."""
     ledger = as_ledger(spark, source)
     d = ledger.cfg.share_decimals
-    ev = R.redeemer_events(ledger).where(F.col("holder").isNotNull() & F.col("amount").isNotNull())
-    ev = ev.withColumn("event_id", F.struct("block_number", "tx_hash", "log_index")).withColumn(
-        "is_inflow", F.col("event_type") == "inflow"
-    )
-    chunk = F.floor(F.col("block_number") / F.lit(BLOCKS_PER_CHUNK))
-    pairs = fifo_match(ev, "holder", ["block_number", "tx_hash", "log_index"], chunk)
+    ev, pairs = queue_events(ledger)
     outs = ev.where(~F.col("is_inflow")).select(F.col("event_id").alias("out_id"), F.col("block_time").alias("out_time"))
     pairs = pairs.join(outs, "out_id")
     wait_days = (F.unix_micros("out_time") - F.unix_micros("in_time")) / F.lit(86400e6)
@@ -116,3 +127,23 @@ def redemption_wait_daily(spark: SparkSession, source) -> DataFrame:
         F.percentile_approx("mean_wait_days", 0.9, 10000).alias("p90_wait_days"),
     )
     return daily.orderBy("day")
+
+
+def redemption_payout_forecast(spark: SparkSession, source) -> DataFrame:
+    """Per redemption request not yet paid out in full: what is still waiting, how many
+    shares are ahead of it in the whole queue, and the days until its payout at the
+    pace of the last 30 days (NULL if nothing was paid out then)."""
+    ledger = as_ledger(spark, source)
+    unit = ledger.cfg.share_decimals
+    ev, pairs = queue_events(ledger)
+    taken = pairs.groupBy(F.col("in_id").alias("event_id")).agg(F.sum("consumed").cast(DEC).alias("taken"))
+    left = (F.col("amount") - F.coalesce("taken", F.lit(0).cast(DEC))).cast(DEC)
+    waiting = written(ev.where("is_inflow").join(taken, "event_id", "left").withColumn("left", left).where(F.col("left") > 0), "redemption-queue")
+    queue = so_far(waiting, QUEUE_ORDER, F.floor(F.col("block_number") / F.lit(BLOCKS_PER_CHUNK)), total={"ahead": "left"}, itself=False)
+    now = ledger.logs.agg(F.max("block_time")).scalar()
+    recent = ev.where(~F.col("is_inflow") & (F.col("block_time") > now - F.expr(f"INTERVAL {RATE_DAYS * 24} HOURS")))
+    pace = recent.agg((F.sum("amount").cast("double") / RATE_DAYS)).scalar()
+    return queue.select(
+        "tx_hash", "log_index", "holder", F.col("block_time").alias("requested_at"), scale_amount("left", unit).alias("waiting_shares"),
+        scale_amount("ahead", unit).alias("ahead_shares"), F.try_divide((F.col("ahead") + F.col("left")).cast("double"), pace).alias("est_wait_days"),
+    )
