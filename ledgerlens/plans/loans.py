@@ -29,13 +29,13 @@ def loans(ledger: Ledger) -> DataFrame:
 
 
 def closing_call_rows(ledger: Ledger) -> DataFrame:
-    """Successful pool calls that repay a loan early or declare its default: loan id
-    (the call's first argument), time and ``is_default``."""
+    """Successful pool calls that repay a loan early or declare its default: hash, loan
+    id (the call's first argument), time and ``is_default``."""
     cfg = ledger.cfg
     repay, default = cfg.value("early_repay"), cfg.value("default")
     calls = select_calls(ledger.txs, cfg.pool, succeeded=True).where(starts_with_selector("data", repay) | starts_with_selector("data", default))
     return calls.select(
-        word_value(call_arg("data", 0)).alias("nft_id"), "block_time", (selector("data") == F.lit(default)).alias("is_default")
+        "tx_hash", word_value(call_arg("data", 0)).alias("nft_id"), "block_time", (selector("data") == F.lit(default)).alias("is_default")
     ).where(F.col("nft_id").isNotNull())
 
 
