@@ -1,5 +1,5 @@
 """Wallets that may belong together: those with similar counterparties, and those
-that pass shares in a circle."""
+that pass tokens in a circle."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ZERO_ADDRESS
-from ledgerlens.functions.amounts import scale_amount
+from ledgerlens.functions.words import ADDRESS_BYTES
 from ledgerlens.operators.carry import so_far
-from ledgerlens.operators.selection import select_transfers
 from ledgerlens.session import written
 from ledgerlens.sources.ledger import Ledger, as_ledger
 
@@ -107,12 +106,16 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     return circles.select(turned(0).alias("a"), turned(1).alias("b"), turned(2).alias("c"), F.array_min("amounts").alias("passed"))
 
 
-def circular_share_transfers(spark: SparkSession, source) -> DataFrame:
-    """Pool shares that three wallets pass in a circle: a sign of one owner making
-    transfers up.  ``passed_shares`` is what can have gone all the way round."""
+def circular_transfers(spark: SparkSession, source) -> DataFrame:
+    """Tokens that three wallets pass in a circle: a sign of one owner making transfers
+    up.  ``passed_units`` is what can have gone all the way round, in base units."""
     ledger = as_ledger(spark, source)
-    moves = _between_wallets(ledger, ledger.distinct(select_transfers(ledger.tokens, ledger.cfg.pool)))
-    edges = moves.groupBy(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).agg(F.sum("value").cast(DEC).alias("amount"))
+    moves = _between_wallets(ledger, ledger.distinct(ledger.tokens.select("tx_hash", "log_index", "contract_address", "from_address", "to_address", "value")))
+    # A wallet is a vertex of its own in each token.
+    vertex = lambda party: F.concat("contract_address", party)
+    edges = moves.groupBy(vertex("from_address").alias("src"), vertex("to_address").alias("dst")).agg(F.sum("value").cast(DEC).alias("amount"))
+    wallet = lambda v: F.substring(v, -ADDRESS_BYTES, ADDRESS_BYTES)
     return directed_triangles(edges).select(
-        F.col("a").alias("wallet_a"), F.col("b").alias("wallet_b"), F.col("c").alias("wallet_c"), scale_amount("passed", ledger.cfg.share_decimals).alias("passed_shares")
+        F.expr(f"substring(a, 1, length(a) - {ADDRESS_BYTES})").alias("contract_address"), wallet("a").alias("wallet_a"), wallet("b").alias("wallet_b"),
+        wallet("c").alias("wallet_c"), F.col("passed").alias("passed_units"),
     )
