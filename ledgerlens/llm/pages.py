@@ -3,11 +3,15 @@
 Every block of text gives points to the elements around it: one, one for each
 comma, and one for each hundred characters.  An element's points count less the
 more of its text is links.  The element with the most points is the article; if
-an ``article`` or ``main`` element holds it, that is.  Otherwise all text beside
-it that is not mostly links is kept with it, however short.  Menus, forms, adverts and the like are left out before:
-by their tag, or by a class, id or role that names nothing else.  Where only part
-of a name says so, as in ``related-work``, the element goes if it is mostly links
-and a small part of the page, but for articles and headings in it.
+an ``article`` or ``main`` element holds it, that is, with the articles beside it.
+Otherwise the elements beside it and beside those around it are kept too, however
+short, unless they are mostly links and have few points.
+
+Menus, forms, adverts, comments and the like are left out before: by their tag, or
+by a class, id or role that names nothing else but a place, as ``comment-list`` or
+``site-footer`` do.  Where only part of a name says so, as in ``related-work``, the
+element goes if it is mostly links and a small part of the page, but for articles and
+headings in it.
 """
 
 from __future__ import annotations
@@ -42,6 +46,11 @@ _OTHER = {
     "comment", "comments", "disqus", "reply", "replies", "respond", "cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal", "dialog",
     "overlay", "newsletter", "subscribe", "subscription", "signup", "login", "search", "share", "sharing", "social", "related", "recommended", "widget",
 }
+#: Words that only say where or how an element is laid out.
+_PLACE = {
+    "section", "area", "list", "item", "box", "slot", "bar", "block", "container", "wrapper", "wrap", "inner", "site", "page", "left", "right", "top", "bottom",
+}
+_REMARKS = {"comment", "comments", "reply", "replies"}
 _WITHOUT = {"no", "has", "with", "without"}
 _NEVER_BY_NAME = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: An element with part of its name in ``_OTHER`` goes from this share of its text
@@ -66,15 +75,16 @@ def _is_other(tag: str, attributes: str) -> bool | None:
         return False
     if _HIDDEN.search(attributes):
         return True
-    if tag in _NEVER_BY_NAME:
+    if tag in _NEVER_BY_NAME and tag != "article":
         return False
     other: bool | None = False
     for found in _NAMES.finditer(attributes):
         for name in (found[1] or found[2] or found[3] or "").split():
             words = set(re.findall(r"[^\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
-            if words and words <= _OTHER:
+            named = words - _PLACE
+            if named and named <= (_REMARKS if tag == "article" else _OTHER):
                 return True
-            if words & _OTHER and not words & _WITHOUT:
+            if tag != "article" and words & _OTHER and not words & _WITHOUT:
                 other = None
     return other
 
@@ -196,24 +206,21 @@ class Page:
             return []
         score = [p * (1 - k / max(n, 1)) for p, n, k in zip(points, length, linked)]
         best = max(range(len(score)), key=lambda e: (score[e], -e))
+        few_links = lambda e: linked[e] < _FEW_LINKS * length[e]
         for up in self.above(best):
             if self.tag[up] in ("article", "main"):
-                best = up
-                break
-        else:
-            around = set(self.above(best))
-            return [text for element, text, in_links in self.blocks if in_links < _FEW_LINKS * len(text) or self._belongs(element, best, around, score, length, linked)]
-        return [text for element, text, _ in self.blocks if best in self.above(element)]
-
-    def _belongs(self, element: int, best: int, around: set[int], score: list[float], length: list[int], linked: list[int]) -> bool:
-        """Whether a block with many links is in the best element, or in one beside
-        it that has few links or a fifth of its points."""
-        for up in self.above(element):
-            if up in around:
-                return up == best
-            if linked[up] < _FEW_LINKS * length[up] or score[up] >= 0.2 * score[best]:
-                return True
-        return False
+                beside = {e for e, tag in enumerate(self.tag) if tag == "article" == self.tag[up] and self.parent[e] == self.parent[up] and few_links(e)}
+                return [text for element, text, _ in self.blocks if not (beside | {up}).isdisjoint(self.above(element))]
+        around = set(self.above(best))
+
+        def belongs(element: int, text: str, in_links: int) -> bool:
+            if element in around:
+                return element == best or in_links < _FEW_LINKS * len(text)
+            # The outermost element that does not hold the best one.
+            branch = next(up for up in self.above(element) if self.parent[up] in around)
+            return self.parent[branch] == best or best in self.above(element) or few_links(branch) or score[branch] >= 0.2 * score[best]
+
+        return [text for element, text, in_links in self.blocks if belongs(element, text, in_links)]
 
 
 def main_text(source: str | None) -> str:

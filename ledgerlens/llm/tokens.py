@@ -5,7 +5,8 @@ or punctuation mark, whatever stands around it.  Between such cuts, pieces are
 encoded independently.  Ordinary documents are counted by their different
 pieces, so a word costs its encoding once and a look-up afterwards.
 
-Huge documents are encoded in overlapping chunks with character offsets.  Two
+Documents of more than ``HUGE_BYTES`` are encoded in overlapping chunks with character
+offsets.  Two
 neighbouring chunks are spliced where both end a token at such a cut inside
 their overlap: tokens on either side cannot depend on what the other chunk
 lacks.  If the overlap holds no such place, it is widened.
@@ -133,6 +134,24 @@ def count_huge(text: str, tokenizer, chunk: int = CHUNK_CHARS, overlap: int = OV
     return total + len(left)
 
 
+def counted(batches: Iterator[pa.RecordBatch], tokenizer) -> Iterator[pa.RecordBatch]:
+    """Bytes and tokens of each text.  A long one is counted in chunks, whatever texts
+    are around it."""
+    by_piece = PieceCounts(tokenizer)
+    for batch in batches:
+        size, tokens = [], []
+        for _, data, bounds in slices(batch.column("text")):
+            size.append(np.diff(bounds))
+            huge = np.flatnonzero(size[-1] > HUGE_BYTES)
+            for a, b in zip([0, *(huge + 1)], [*huge, len(bounds) - 1]):  # the texts between huge ones
+                if a < b:
+                    tokens.append(by_piece(pieces(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])))
+                if b < len(bounds) - 1:
+                    tokens.append(np.array([count_huge(data[bounds[b] : bounds[b + 1]].tobytes().decode("utf-8"), tokenizer)]))
+        if size:
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.concatenate(size)), pa.array(np.concatenate(tokens))], ["id", "n_bytes", "n_tokens"])
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its id, ``n_bytes`` and ``n_tokens`` of the whole text, without
     special tokens around it.  Null and empty texts have none.
@@ -149,18 +168,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_piece = PieceCounts(tokenizer)
-        for batch in batches:
-            size, tokens = [], []
-            for _, data, bounds in slices(batch.column("text")):
-                if len(bounds) == 2 and len(data) > HUGE_BYTES:
-                    found = np.array([count_huge(data.tobytes().decode("utf-8"), tokenizer)])
-                else:
-                    found = by_piece(pieces(data, bounds))
-                size.append(np.diff(bounds))
-                tokens.append(found)
-            if size:
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.concatenate(size)), pa.array(np.concatenate(tokens))], ["id", "n_bytes", "n_tokens"])
+        yield from counted(batches, tokenizer)
 
     rows = docs.select(column(id_col).alias("id"), column(text_col).cast("string").alias("text"))
     found = rows.mapInArrow(run, StructType([rows.schema["id"]]).add("n_bytes", "long").add("n_tokens", "long"))

@@ -5,11 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language, quality, rules, toxicity
+from ledgerlens.llm import language, quality, rules, tokens, toxicity
 from ledgerlens.llm.decontaminate import benchmark_hits, drop_contaminated
 from ledgerlens.llm.mixing import mixture, rake, sample_mixture
 from ledgerlens.llm.pages import extract_main_text, main_text
@@ -145,6 +146,24 @@ def test_huge_texts_have_the_tokenizers_count(docs, none, rows):
     assert count_tokens(none, path).count() == 0
 
 
+def test_long_texts_among_short_ones_are_counted_in_chunks(spark, monkeypatch):
+    """What is above the limit goes by overlapping chunks, whatever shares its slice."""
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    rng = random.Random(6)
+    texts = [sentence(rng, 30), sentence(rng, 12_000), sentence(rng, 5), sentence(rng, 15_000), "", sentence(rng, 9)]
+    whole = tokenizers.Tokenizer.from_file(path)
+    want = [len(whole.encode(t, add_special_tokens=False)) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert [r["n_tokens"] for r in count_tokens(docs, path).orderBy("doc_id").collect()] == want
+    met = []
+    monkeypatch.setattr(tokens, "count_huge", lambda text, tokenizer: met.append(text) or 7)
+    batch = pa.RecordBatch.from_pydict({"id": list(range(6)), "text": texts})
+    found = next(tokens.counted([batch], whole))
+    assert met == [texts[1], texts[3]] and found["n_tokens"].to_pylist() == [want[0], 7, want[2], 7, 0, want[5]]
+
+
 def test_article_is_cut_from_the_page(spark):
     body = "".join(f"<p>Paragraph {i}, with&nbsp;some <b>bold</b> words, and\n more &amp; more.<br>End.</p>" for i in range(3))
     want = "\n".join(f"Paragraph {i}, with some bold words, and more & more. End." for i in range(3))
@@ -170,6 +189,31 @@ def test_names_that_only_contain_a_noise_word_keep_their_text():
     assert main_text(f"<article>{inside}{noise}</article>").split("\n") == ["Side effects", want, "Related work", *[want] * 4]
 
 
+@pytest.mark.parametrize("name", "comment-section comments-area comment-list ad-slot ad-container cookie-bar newsletter-box site-footer page-header sidebar-left".split())
+def test_elements_named_after_noise_and_a_place_go(name):
+    noise = f'<div class="{name}"><p>This is not, in any way, a part of the article.</p></div>'
+    for page in (f"<article><p>One, two, three.</p>{noise}</article>", f"<body><div><p>One, two, three.</p></div>{noise}</body>"):
+        assert main_text(page) == "One, two, three."
+
+
+def test_articles_beside_each_other_stay():
+    page = '<main><article><p>One, two, three.</p></article><article class="post"><p>Four.</p></article><article class="comment"><p>First!</p></article><article><a href="/">Read this, too</a></article></main>'
+    assert main_text(page) == "One, two, three.\nFour."
+
+
+def test_link_lists_without_a_name_go():
+    page = "<body><div><a href=1>Start</a> <a href=2>World</a> <p>or <a href=3>Sport</a></p></div>Before it.<div>" + "<p>One, two, three, and so on.</p>" * 5 + "</div></body>"
+    assert main_text(page) == "Before it.\n" + "\n".join(["One, two, three, and so on."] * 5)
+
+
+def test_odd_pages(spark):
+    long = "<p>" + "word, " * 200_000 + "</p>"
+    rows = [(1, None), (2, ""), (3, "<p>a</p>"), (3, "<p>a</p>"), (None, "<div><p>b"), (4, long), (5, "<" * 5000)]
+    got = {(r["page_id"], r["text"]) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
+    assert {(1, ""), (2, ""), (3, "a"), (None, "b"), (4, ("word, " * 200_000).strip())} <= got
+    assert extract_main_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
 def test_short_sections_stay_beside_a_long_one():
     words = lambda n: f"Part {n}, " + "with, some, more, words " * 20 + "end."
     section = lambda *parts: "<section>" + "".join(f"<p>{words(n)}</p>" for n in parts) + "</section>"
