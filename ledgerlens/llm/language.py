@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,10 +28,10 @@ from ledgerlens.llm.tables import column
 from ledgerlens.llm.wordspans import Words, find_words, slices
 
 ORDER = 4
-#: Documents per language that the trees are built from, at most.  Up to 1,000,
-#: Spark cuts each language to this many before the shuffle.
-PER_LANGUAGE = 1_000
+#: Documents per language that the trees are built from, about.
+PER_LANGUAGE = 1_500
 UNKNOWN = "und"
+_HASHES = 1 << 24
 _U = np.uint64
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -141,11 +141,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(docs: DataFrame, per_language: int = PER_LANGUAGE, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Trees:
-    """Build the trees from at most ``per_language`` documents of each language,
-    chosen by a hash of their id.  Null texts and languages are left out."""
+    """Build the trees from about ``per_language`` documents of each language, or all
+    where there are fewer: those whose id has a small hash.  Null texts and languages
+    are left out."""
     known = docs.select(column(id_col).alias("id"), column(lang_col).cast("string").alias("lang")).dropna()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.withColumn("place", place).where(F.col("place") <= per_language).select("id", "lang").dropDuplicates(["id"])
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # A share of the range of hashes needs no sorting, however common a language is.
+    low = F.pmod(F.xxhash64("id"), F.lit(_HASHES)) * F.col("n") < F.lit(per_language * _HASHES)
+    chosen = known.join(sizes, "lang").where(low).select("id", "lang").dropDuplicates(["id"])
     texts = docs.select(column(id_col).alias("id"), column(text_col).cast("string").alias("text")).dropna()
     grams = texts.join(F.broadcast(chosen), "id").select("text", "lang").mapInArrow(_count_grams, "lang string, gram long, n long")
     got = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.llm.tables import column
+from ledgerlens.llm.tables import column, nest
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""", re.S
@@ -232,7 +232,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """The pages with their html replaced by ``text``.  A null or empty page has an
     empty text.  A column that is named ``text`` already is replaced."""
     kept = [c for c in pages.columns if c not in (html_col, "text")]
-    rows = pages.select(F.struct(F.lit(True).alias("_row"), *[column(c) for c in kept]).alias("row"), column(html_col).cast("string").alias("html"))
+    rows = nest(pages.select(*[column(c) for c in (*kept, html_col)]), html_col).withColumnRenamed("text", "html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -288,7 +288,7 @@ def _cut_repeats(docs: DataFrame, window: int, id_col: str, text_col: str, max_c
 def passage_report(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", max_cells: int = MAX_CELLS) -> DataFrame:
     """Per document: its id, ``kept_text``, ``n_words`` and ``n_removed``.
 
-    Words are runs of anything but ASCII white space.  Null and empty texts have
+    Ids are whole numbers.  Words are runs of anything but ASCII white space.  Null and empty texts have
     none, and a null stays null.  A null id counts as later than any other.
     Rows that repeat an id do not remove words from each other.
     """

@@ -28,7 +28,9 @@ def nest(docs: DataFrame, text_col: str, **working: Column) -> DataFrame:
     """The caller's row as one struct column ``row``, so that no name can clash
     with working columns; the text stands beside it once, as ``text``."""
     rest = [column(c) for c in docs.columns if c != text_col]
-    return docs.select(F.struct(F.lit(True).alias("_row"), *rest).alias("row"), column(text_col).cast("string").alias("text"), *[v.alias(k) for k, v in working.items()])
+    # A struct needs a field even where the text is the only column.
+    filler = max([c for c in docs.columns if c.startswith("_row")], default="") + "_row"
+    return docs.select(F.struct(F.lit(True).alias(filler), *rest).alias("row"), column(text_col).cast("string").alias("text"), *[v.alias(k) for k, v in working.items()])
 
 
 def unnest(df: DataFrame, columns: list[str], text_col: str) -> DataFrame:
