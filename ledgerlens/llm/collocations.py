@@ -6,7 +6,8 @@ frequent:
 
 1. Every shard counts its words.  A phrase holds only words that are frequent.
 2. Every shard counts pairs of such words that stand side by side, under a 64-bit
-   hash.  Equal hashes can only add up to too much, so no frequent pair is lost.
+   hash.  Two pairs with equal hashes would be counted together: among ten billion
+   different pairs, less than one run in a thousand has this happen to a frequent one.
 3. What is left of a shard gets an FM-index over its word numbers, sorted by what
    follows each word and by what comes before it.  Phrases grow by one word to the
    right and to the left in turn, as intervals of both orders, up to ``LONGEST``
@@ -94,12 +95,12 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _live(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Frequent words of a shard by number, their keys, and keys of frequent pairs."""
+    """Frequent words of a shard by number, their keys, and the rows of pairs."""
     number = np.asarray(found["number"].fill_null(0))
     key = np.asarray(found["key"]).view(_U)
     word = number > 0
     order = np.argsort(number[word])
-    return number[word][order], key[word][order], np.sort(key[~word])
+    return number[word][order], key[word][order], np.flatnonzero(~word)
 
 
 def _sequence(shard: pa.Table, number: np.ndarray) -> np.ndarray:
@@ -187,13 +188,27 @@ def phrases(sequence: np.ndarray, longest: int = LONGEST) -> Iterator[tuple[np.n
         yield phrase, n
 
 
+def _counted(phrase: np.ndarray, n: np.ndarray, key: np.ndarray) -> pa.Table:
+    words = [pa.array(key[phrase[:, i] - 1].view(np.int64)) if i < phrase.shape[1] else pa.nulls(len(n), pa.int64()) for i in range(LONGEST)]
+    return pa.table([*words, pa.array(n)], [*_KEYS, "n"])
+
+
 def _count_phrases(shard: pa.Table, found: pa.Table) -> pa.Table:
     out = []
     if shard.num_rows and found.num_rows:
-        number, key, live = _live(found)
+        number, key, rows = _live(found)
         sequence = _sequence(shard, number)
         at, pair = _pairs(sequence, key)
+        live = np.asarray(found["key"]).view(_U)[rows]
         at = at[np.isin(pair, live)]
+        # One shard of each pair knows how often it occurs in all of them.
+        total = np.asarray(found["f"].fill_null(0))[rows]
+        live, total = live[total > 0], total[total > 0]
+        named, first = np.unique(pair, return_index=True)
+        own = np.isin(named, live)
+        order = np.argsort(live)
+        place = sequence[np.flatnonzero((sequence[:-1] > 0) & (sequence[1:] > 0))[first[own]][:, None] + np.arange(2)]
+        out.append(_counted(place, total[order][np.searchsorted(live[order], named[own])], key))
         # Keep only words in a frequent pair, and end phrases between other pairs.
         joined = np.zeros(len(sequence) + 1, bool)
         joined[at + 1] = True  # joined to the word before it
@@ -201,9 +216,7 @@ def _count_phrases(shard: pa.Table, found: pa.Table) -> pa.Table:
         gaps = np.cumsum(~joined[kept])
         cut = np.zeros(len(kept) + (int(gaps[-1]) if len(gaps) else 0), np.int64)
         cut[np.arange(len(kept)) + gaps] = sequence[kept]
-        for phrase, n in phrases(cut):
-            words = [pa.array(key[phrase[:, i] - 1].view(np.int64)) if i < phrase.shape[1] else pa.nulls(len(n), pa.int64()) for i in range(LONGEST)]
-            out.append(pa.table([*words, pa.array(n)], [*_KEYS, "n"]))
+        out += [_counted(phrase, n, key) for phrase, n in phrases(cut) if phrase.shape[1] > 2]
     return pa.concat_tables(out) if out else pa.table({c: pa.array([], pa.int64()) for c in [*_KEYS, "n"]})
 
 
@@ -232,8 +245,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     words = written(words, "phrase-words")
     numbers = words.select("shard", "number", "key")
     pairs = shards.groupBy("shard").cogroup(numbers.groupBy("shard")).applyInArrow(_count_pairs, "shard long, key long, n long")
-    live = _frequent(pairs, ["key"], least).select("shard", F.lit(None).cast("int").alias("number"), "key")
-    grown = shards.groupBy("shard").cogroup(numbers.unionByName(live).groupBy("shard")).applyInArrow(
+    first = F.min("shard").over(Window.partitionBy("key")) == F.col("shard")
+    live = _frequent(pairs.withColumn("first", first), ["key"], least).select("shard", "key", F.when(F.col("first"), F.col("f")).alias("f"))
+    grown = shards.groupBy("shard").cogroup(numbers.unionByName(live, allowMissingColumns=True).groupBy("shard")).applyInArrow(
         _count_phrases, ", ".join(f"{c} long" for c in [*_KEYS, "n"])
     )
     together = grown.groupBy(*_KEYS).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
