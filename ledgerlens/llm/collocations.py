@@ -33,7 +33,7 @@ from ledgerlens.llm.wordspans import Words, find_words, mix, slices
 from ledgerlens.session import written
 
 LONGEST = 5
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 SALTS = 64
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E), *b".,;:!?"]] = False
@@ -60,38 +60,44 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
+def _shard(shard: int, data: np.ndarray, bounds: np.ndarray, langs: pa.DictionaryArray) -> Iterator[pa.RecordBatch]:
+    """One row with the texts as word numbers from 1, commonest first, with 0 wherever
+    a phrase ends; and one row per different word with its count."""
+    words = find_words(data, bounds, _WORD, lower=True)
+    if not len(words):
+        return
+    lang = np.asarray(langs.indices)
+    text = words.text_of.astype(np.int32)
+    h = words.hashes()
+    h ^= mix(lang.astype(_U) + _U(1))[text]
+    _, seen, number, n = np.unique(h, return_index=True, return_inverse=True, return_counts=True)
+    del h
+    order = np.argsort(-n, kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(1, len(order) + 1)
+    piece = np.searchsorted(np.flatnonzero(_END[data]), words.start).astype(np.int32)
+    new = np.zeros(len(words), bool)
+    new[1:] = (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])
+    at = np.cumsum(new, dtype=np.int32)
+    sequence = np.zeros(len(words) + int(at[-1]), np.int32)
+    sequence[at + np.arange(len(words), dtype=np.int32)] = place[number]
+    yield pa.RecordBatch.from_pydict({
+        "shard": [shard], "numbers": pa.array([_packed(sequence)], pa.binary()), "number": pa.nulls(1, pa.int32()), "lang": pa.nulls(1, pa.string()),
+        "word": pa.nulls(1, pa.string()), "n": pa.nulls(1, pa.int64()),
+    })
+    first = seen[order]
+    yield pa.RecordBatch.from_pydict({
+        "shard": np.full(len(order), shard), "numbers": pa.nulls(len(order), pa.binary()), "number": pa.array(np.arange(1, len(order) + 1, dtype=np.int32)),
+        "lang": langs.dictionary.take(pa.array(lang[text[first]])), "word": _texts_at(words, first), "n": pa.array(n[order]),
+    })
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard one row with its text as word numbers from 1, commonest first, with
-    0 wherever a phrase ends; and one row per different word with its count."""
     shard = TaskContext.get().partitionId() << 32
     for batch in batches:
         for i, data, bounds in slices(batch.column("text"), SHARD_BYTES):
-            words = find_words(data, bounds, _WORD, lower=True)
-            if not len(words):
-                continue
             shard += 1
-            langs = batch.column("lang").slice(i, len(bounds) - 1).dictionary_encode()
-            lang = np.asarray(langs.indices)[words.text_of]
-            h = words.hashes() ^ mix(lang.astype(_U) + _U(1))
-            _, seen, number, n = np.unique(h, return_index=True, return_inverse=True, return_counts=True)
-            order = np.argsort(-n, kind="stable")
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(1, len(order) + 1)
-            ends = np.zeros(len(data) + 1, np.int64)
-            np.cumsum(_END[data], out=ends[1:])
-            piece = ends[words.start]
-            new = np.zeros(len(words), np.int64)
-            new[1:] = (piece[1:] != piece[:-1]) | (words.text_of[1:] != words.text_of[:-1])
-            sequence = np.zeros(len(words) + int(new.sum()), np.int64)
-            sequence[np.arange(len(words)) + np.cumsum(new)] = place[number]
-            yield pa.RecordBatch.from_pydict(
-                {"shard": [shard], "numbers": pa.array([_packed(sequence)], pa.binary()), "number": pa.array([None], pa.int32()), "lang": pa.array([None], pa.string()), "word": pa.array([None], pa.string()), "n": pa.array([None], pa.int64())}
-            )
-            first = seen[order]
-            yield pa.RecordBatch.from_pydict({
-                "shard": np.full(len(order), shard), "numbers": pa.nulls(len(order), pa.binary()), "number": pa.array(np.arange(1, len(order) + 1, dtype=np.int32)),
-                "lang": langs.dictionary.take(pa.array(lang[first])), "word": _texts_at(words, first), "n": pa.array(n[order]),
-            })
+            yield from _shard(shard, data, bounds, batch.column("lang").slice(i, len(bounds) - 1).dictionary_encode())
 
 
 def _live(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,7 +112,7 @@ def _live(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _sequence(shard: pa.Table, number: np.ndarray) -> np.ndarray:
     """The shard's text with frequent words numbered from 1; all others are 0."""
     old = _unpacked(shard["numbers"][0].as_py())
-    new = np.zeros(int(old.max()) + 1, np.int64)
+    new = np.zeros(int(old.max()) + 1, np.int32)
     new[number] = np.arange(1, len(number) + 1)
     return new[old]
 
@@ -138,7 +144,8 @@ class Side:
     def build(cls, sequence: np.ndarray, step: int, depth: int) -> Side:
         """Sort by the words at distance 0, ``step``, 2 ``step``...: ``depth`` words are
         enough for phrases of that length."""
-        padded = np.concatenate([np.zeros(depth, np.int64), sequence, np.zeros(depth, np.int64)])
+        edge = np.zeros(depth, sequence.dtype)
+        padded = np.concatenate([edge, sequence, edge])
         ahead = [padded[depth + step * d : depth + step * d + len(sequence)] for d in range(depth)]
         order = np.lexsort(ahead[::-1])
         before = padded[order + depth - step]
@@ -170,7 +177,7 @@ def phrases(sequence: np.ndarray, longest: int = LONGEST) -> Iterator[tuple[np.n
     (one row of words per phrase, counts), length after length."""
     if not (sequence > 0).any():
         return
-    sequence = np.concatenate([[0], sequence, [0]])  # so every word has a word on either side
+    sequence = np.pad(sequence, 1)  # so every word has a word on either side
     left, right = Side.build(sequence, 1, longest), Side.build(sequence, -1, longest)
     size = np.bincount(sequence)
     begin = np.cumsum(size) - size
@@ -214,7 +221,7 @@ def _count_phrases(shard: pa.Table, found: pa.Table) -> pa.Table:
         joined[at + 1] = True  # joined to the word before it
         kept = np.flatnonzero(joined[:-1] | joined[1:])
         gaps = np.cumsum(~joined[kept])
-        cut = np.zeros(len(kept) + (int(gaps[-1]) if len(gaps) else 0), np.int64)
+        cut = np.zeros(len(kept) + (int(gaps[-1]) if len(gaps) else 0), np.int32)
         cut[np.arange(len(kept)) + gaps] = sequence[kept]
         out += [_counted(phrase, n, key) for phrase, n in phrases(cut) if phrase.shape[1] > 2]
     return pa.concat_tables(out) if out else pa.table({c: pa.array([], pa.int64()) for c in [*_KEYS, "n"]})
