@@ -16,11 +16,6 @@ def scale_amount(value: "str | Column", decimals: int) -> Column:
     return v.cast("double") / F.lit(float(10**decimals))
 
 
-def fill_missing(value: "str | Column", fallback) -> Column:
-    v = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(v, fallback if isinstance(fallback, Column) else F.lit(fallback))
-
-
 def fee_buffer(payments: "str | Column", share: float = 0.10) -> Column:
     """A fixed share of trailing payments, as the estimated fee buffer."""
     p = F.col(payments) if isinstance(payments, str) else payments

@@ -127,13 +127,3 @@ def call_arg(data: "str | Column", index: int = 0) -> Column:
     d = _col(data)
     start = SELECTOR_BYTES + WORD_BYTES * index
     return F.when(F.length(d) >= start + WORD_BYTES, F.substring(d, start + 1, WORD_BYTES))
-
-
-def word_hex(b: "str | Column") -> Column:
-    """A 32-byte word as 64 lower-case hex digits."""
-    return F.lower(F.hex(_col(b)))
-
-
-def padded_address(addr: bytes) -> bytes:
-    """An address left-padded to a topic word."""
-    return bytes(WORD_BYTES - len(addr)) + addr

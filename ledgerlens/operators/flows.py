@@ -13,7 +13,6 @@ from typing import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.time import bucket_time
 
 DEC = "decimal(38,0)"
 
@@ -55,31 +54,6 @@ def tx_leg_totals(df: DataFrame, keys: Sequence[str], legs: Mapping[str, Column]
     )
 
 
-def cooccurring_value(events: DataFrame, transfers: DataFrame, out: str = "tx_value") -> DataFrame:
-    """Each event row with the total value of ``transfers`` in its transaction.
-
-    Transfers are summed per transaction before the join, so a transaction
-    holding many events and many transfers costs one row per event.
-    """
-    per_tx = transfers.groupBy("tx_hash").agg(F.sum("value").cast(DEC).alias(out))
-    return events.join(per_tx, "tx_hash", "inner")
-
-
-def lookup_with_default(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], defaults: Mapping) -> DataFrame:
-    """Left join; a missing value takes its default."""
-    j = df.join(lookup, on, "left")
-    for c, v in defaults.items():
-        j = j.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
-    return j
-
-
-def period_totals(df: DataFrame, time: str, grain: str, value: str, out: str = "period", by: Sequence[str] = ()) -> DataFrame:
-    """Sum and row count per period."""
-    return df.groupBy(bucket_time(time, grain).alias(out), *by).agg(
-        F.sum(value).cast(DEC).alias("total"), F.count(F.lit(1)).alias("rows")
-    )
-
-
 def conditional_split(df: DataFrame, keys: Sequence[Column | str], value: str, condition: Column, prefix: str = "match") -> DataFrame:
     """Sum and count overall, beside sum and count of rows meeting ``condition``."""
     zero = F.lit(0).cast(DEC)
@@ -92,13 +66,6 @@ def conditional_split(df: DataFrame, keys: Sequence[Column | str], value: str, c
     )
 
 
-def reaggregate(df: DataFrame, time: str, grain: str, values: Sequence[str], out: str = "period") -> DataFrame:
-    """Sum per-transaction totals into periods."""
-    return df.groupBy(bucket_time(time, grain).alias(out)).agg(
-        *[F.sum(v).cast(DEC).alias(v) for v in values]
-    )
-
-
 def pivot_flows(df: DataFrame, period: Column, tag: str, tags: Sequence[str], value: str, out_names: Mapping[str, str] | None = None) -> DataFrame:
     """One zero-filled sum column per tag (conditional sums, no pivot shuffle)."""
     zero = F.lit(0).cast(DEC)
@@ -111,19 +78,6 @@ def pivot_flows(df: DataFrame, period: Column, tag: str, tags: Sequence[str], va
     )
 
 
-def net_supply_change(signed: DataFrame, time: str, grain: str = "day", value: str = "supply_change", out: str = "period") -> DataFrame:
-    """Mints minus burns per period; a period with only plain transfers gives 0."""
-    return signed.groupBy(bucket_time(time, grain).alias(out)).agg(
-        F.coalesce(F.sum(value), F.lit(0)).cast(DEC).alias("net_change"),
-        F.count(F.lit(1)).alias("transfer_events"),
-    )
-
-
-def value_per_entity(df: DataFrame, key: str, value: str, out: str = "total") -> DataFrame:
-    """Exact sum per entity (scaled by the caller after summing)."""
-    return df.groupBy(key).agg(F.sum(value).cast(DEC).alias(out), F.count(F.lit(1)).alias("rows"))
-
-
 def tagged_union(frames_by_tag: Mapping[str, DataFrame], tag: str = "event_type") -> DataFrame:
     """Stack tables under a literal tag, keeping duplicates."""
     out = None

@@ -13,7 +13,6 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.time import bucket_time
 
 DEC = "decimal(38,0)"
 
@@ -38,22 +37,6 @@ def running_balance(df: DataFrame, order: str, inflow: str, outflow: str, out: s
     return df.withColumn(out, F.sum(F.col(inflow) - F.col(outflow)).over(w))
 
 
-def cumulative_period_totals(
-    df: DataFrame, time: str, grain: str, values: dict[str, str], out: str = "period"
-) -> DataFrame:
-    """Period sums together with their prefix sums.
-
-    ``values`` maps an input column to the name of its period sum; the prefix
-    sum is named ``cumulative_<name>``.
-    """
-    agg = df.groupBy(bucket_time(time, grain).alias(out)).agg(
-        *[F.sum(src).cast(DEC).alias(name) for src, name in values.items()]
-    )
-    for name in values.values():
-        agg = running_total(agg, out, name, f"cumulative_{name}")
-    return agg
-
-
 def running_event_totals(
     df: DataFrame, time: str, values: Sequence[str], count_out: str = "running_count", prefix: str = "running_"
 ) -> DataFrame:
@@ -113,11 +96,6 @@ def align_series(a: DataFrame, b: DataFrame, on: str) -> DataFrame:
     return a.join(b, on, "full").where(F.col(on).isNotNull())
 
 
-def attach_series(df: DataFrame, series: DataFrame, on: str) -> DataFrame:
-    """Add a series' columns, NULL where it has no row."""
-    return df.join(series, on, "left")
-
-
 def calendar_spine(df: DataFrame, day: str, out: str = "day", unit: str = "day") -> DataFrame:
     """Every day (or month) from the first to the last ``day`` value, gaps included.
 

@@ -1,7 +1,7 @@
 """What the open loans are still worth to the pool, learned from closed loans.
 
-The ledger holds no loan terms: no rate, no schedule length, no payoff
-formula.  What it does hold is every loan's principal (the stablecoin the
+The agreed terms say what a loan pays if it runs to the end, but not what repaying it
+early costs: there is no payoff formula.  The ledger does hold every loan's principal (the stablecoin the
 pool paid out in the loan's opening transaction), every pay-down, and, for
 loans repaid early, the stablecoin that closed them.  From the early
 repayments the jobs below learn one number, the share of a pay-down that

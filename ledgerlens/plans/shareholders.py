@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ZERO_ADDRESS
-from ledgerlens.functions.amounts import scale_amount
 from ledgerlens.functions.time import utc_date
 from ledgerlens.operators.carry import so_far
 from ledgerlens.operators.fifo import fifo_match
