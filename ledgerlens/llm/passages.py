@@ -2,22 +2,24 @@
 
 A window is a run of consecutive words.  A word goes if any window over it
 also starts in a document with a smaller id.  Most windows of a corpus occur
-once, so two passes share the work:
+once, so two passes share the work over the same chunks of documents:
 
-1. Every task counts its windows in a count-min sketch.  The merged sketch can
-   only overestimate, so a window estimated once occurs once and is done with.
+1. Every chunk sketches its windows in a count-min sketch.  The sketch is cut
+   into ranges of cells; a range is merged in one task, which tells each chunk
+   which of its cells others have too.  Estimates are never too low, so a window
+   estimated once occurs once and is done with.
 2. Windows estimated repeated are grouped exactly, by a 96-bit hash, to find
-   the smallest document of each.  Within a task the later documents of a
-   window are settled at once; one document per task and window is shuffled,
+   the smallest document of each.  Within a chunk the later documents of a
+   window are settled at once; one document per chunk and window is shuffled,
    so a passage in a third of all documents is no hot key.
 
-The sketch grows with the text up to ``max_cells`` per row.  Beyond that it
-lets more single windows through to the exact pass, which stays exact.
+The sketch grows with the text, and no task holds more than a range of it.
+Texts are shuffled once: all steps read the same exchange.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,95 +31,97 @@ from pyspark.sql.types import StructType
 from ledgerlens.llm.tables import column, nest, strings, unnest
 from ledgerlens.llm.wordspans import SPACE_SEPARATED, find_words, mix, slices, window_hashes
 
-MAX_CELLS = 1 << 29
-_RANGES = 64  # the sketch travels and merges in so many ranges of cells per row
-_CHUNK = 1 << 22  # windows in one sketch of a task
-_CANDIDATES = 1 << 20  # windows that a task groups at once
+CHUNK_BYTES = 8 << 20  # text of one chunk, about
+RANGE = 1 << 24  # cells of the sketch that one task merges
+ROWS = 2
 _PER_GROUP = 1 << 22  # windows of the corpus for each exact group
 _LATEST = (1 << 63) - 1
 _U = np.uint64
 _OTHER = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 4096, dtype=_U) * _U(2) + _U(1)
 
 
-def _cells(h: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each hash in either row of the sketch."""
-    return (h & _U(cells - 1)).astype(np.int32), ((h >> _U(33)) & _U(cells - 1)).astype(np.int32)
-
-
-def _count_windows(size: int, cells: int):
-    """Task sketches: the low byte of each counted cell, by pages of 256 cells."""
-    span = cells // _RANGES
-
-    def pack(cell: np.ndarray, row: int) -> list[tuple[int, bytes, bytes]]:
-        cell.sort()
-        keep = np.ones(len(cell), bool)
-        keep[2:] = cell[2:] != cell[:-2]  # a count of two says "repeated" already
-        cell = cell[keep]
-        cuts = np.searchsorted(cell, np.arange(0, cells + 1, span))
-        out = []
-        for k in np.flatnonzero(np.diff(cuts)).tolist():
-            part = cell[cuts[k] : cuts[k + 1]] - k * span
-            pages = np.bincount(part >> 8, minlength=span >> 8).astype(np.uint16)
-            out.append((row * _RANGES + k, (part & 255).astype(np.uint8).tobytes(), pages.tobytes()))
-        return out
-
-    def sketch(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        if held:
-            for row in range(2):
-                part, low, pages = zip(*pack(np.concatenate([cell[row] for cell in held]), row))
-                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(low, pa.binary()), pa.array(pages, pa.binary())], ["part", "low", "pages"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        count = 0
-        for batch in batches:
-            for _, data, bounds in slices(batch.column("text")):
-                words = find_words(data, bounds, SPACE_SEPARATED)
-                h, _ = window_hashes(words, size, words.hashes())
-                if len(h):
-                    held.append(_cells(h, cells))
-                    count += len(h)
-                if count >= _CHUNK:
-                    yield from sketch(held)
-                    held, count = [], 0
-        yield from sketch(held)
+def _in_order(chunk: pa.Table) -> np.ndarray:
+    """An order of the chunk's rows that does not depend on how they arrived.
+    Rows equal in both columns have the same text."""
+    return np.lexsort([np.asarray(chunk[c]) for c in ("key", "id")])
 
-    return run
+
+@dataclass
+class Windows:
+    """The windows of a chunk: hash, first word and text of each, and the hashes of
+    all words.  Words are numbered through the chunk."""
+
+    h: np.ndarray
+    first: np.ndarray
+    text: np.ndarray
+    by_word: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, size: int) -> Windows:
+        found, before = [], 0
+        for at, data, bounds in slices(texts):
+            words = find_words(data, bounds, SPACE_SEPARATED)
+            by_word = words.hashes()
+            h, first = window_hashes(words, size, by_word)
+            found.append((h, first + before, words.text_of[first] + at, by_word))
+            before += len(words)
+        return cls(*map(np.concatenate, zip(*found)))
+
+    def cells(self, row: int, cells: int) -> np.ndarray:
+        return ((mix(self.h) if row else self.h) & _U(cells - 1)).astype(np.int64)
+
+
+def _ranges(cell: np.ndarray, row: int, cells: int) -> list[tuple[int, np.ndarray]]:
+    """Sorted cells of a row by range: (number of the range, places in it)."""
+    number = cell // RANGE
+    cuts = np.flatnonzero(np.diff(number, prepend=-1))
+    parts = np.split(cell % RANGE, cuts[1:])
+    return [(row * (cells // RANGE) + int(k), part) for k, part in zip(number[cuts], parts) if len(part)]
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Gaps between places, byte plane by byte plane: the upper ones compress to nothing."""
+    return np.diff(places, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.int64)
 
 
-def _merge_sketches(cells: int):
-    """One range of cells over all task sketches, as bits: counted twice or more."""
-    span = cells // _RANGES
+def _sketch(size: int, cells: int):
+    """The different cells of a chunk's windows, one row per range."""
 
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(span, bool), np.zeros(span, bool)
-        for batch in batches:
-            for low, pages in zip(batch.column("low"), batch.column("pages")):
-                per_page = np.frombuffer(pages.as_buffer(), np.uint16)
-                cell = np.repeat(np.arange(len(per_page)) << 8, per_page) + np.frombuffer(low.as_buffer(), np.uint8)
-                twice[cell[1:][cell[1:] == cell[:-1]]] = True
-                twice[cell[once[cell]]] = True
-                once[cell] = True
-        bits = np.packbits(twice, bitorder="little").tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([bits], pa.binary())], ["part", "bits"])
+    def run(chunk: pa.Table) -> pa.Table:
+        windows = Windows.of(chunk["text"], size)
+        found = [part for row in range(ROWS) for part in _ranges(np.unique(windows.cells(row, cells)), row, cells)]
+        return pa.table({
+            "part": pa.array([k for k, _ in found], pa.int32()), "chunk": pa.array([chunk["chunk"][0].as_py()] * len(found), pa.int32()),
+            "cells": pa.array([_packed(places) for _, places in found], pa.binary()),
+        })
 
     return run
 
 
-def _repeated_cells(rows: DataFrame, size: int, cells: int) -> bytes:
-    """The merged sketch as bits, at most ``2 * MAX_CELLS`` of them."""
-    merged = (
-        rows.select("text")
-        .mapInArrow(_count_windows(size, cells), "part int, low binary, pages binary")
-        .groupBy("part")
-        .applyInArrow(_merge_sketches(cells), "part int, bits binary")
-        .toArrow()
-    )
-    width = cells // _RANGES // 8
-    bits = bytearray(2 * _RANGES * width)
-    for part, found in zip(merged.column("part").to_pylist(), merged.column("bits")):
-        bits[part * width : (part + 1) * width] = found.as_buffer()
-    return bytes(bits)
+def _merge(sketches: pa.Table) -> pa.Table:
+    """One range over all chunks: a bit for each cell of a chunk, set if another
+    chunk has it too."""
+    each = [_unpacked(v.as_buffer()) for v in sketches["cells"]]
+    once, twice = np.zeros(RANGE, bool), np.zeros(RANGE, bool)
+    for places in each:
+        twice[places[once[places]]] = True
+        once[places] = True
+    return pa.table({"chunk": sketches["chunk"], "part": sketches["part"], "shared": pa.array([np.packbits(twice[places]).tobytes() for places in each], pa.binary())})
+
+
+def estimated_repeated(windows: Windows, cells: int, shared: dict[int, bytes]) -> np.ndarray:
+    """The windows that every row of the merged sketch counts more than once."""
+    some = np.ones(len(windows.h), bool)
+    for row in range(ROWS):
+        cell, of_window, n = np.unique(windows.cells(row, cells), return_inverse=True, return_counts=True)
+        bits = [np.unpackbits(np.frombuffer(shared[k], np.uint8), count=len(places)) for k, places in _ranges(cell, row, cells)]
+        if bits:
+            some &= ((n > 1) | (np.concatenate(bits) > 0))[of_window]
+    return np.flatnonzero(some)
 
 
 def _smallest(ids: np.ndarray, order: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -128,177 +132,121 @@ def _smallest(ids: np.ndarray, order: np.ndarray, new: np.ndarray) -> np.ndarray
     return out
 
 
-_PACKED = ["h", "other", "id", "key", "first"]
-_PACKED_TYPES = [_U, np.uint32, np.int64, np.int64, np.int32]
+_SENT = {"h": _U, "other": np.uint32, "id": np.int64, "first": np.int32}
 
 
-def _candidates(size: int, cells: int, sketch, groups: int):
-    """Windows estimated repeated, packed by group.  Those known to start in an
+def _candidates(size: int, cells: int, groups: int):
+    """Windows estimated repeated, packed by exact group.  Those known to start in an
     earlier document of the same chunk are settled and carry no hash."""
 
-    def pack(found: list[tuple[np.ndarray, ...]], turn: int) -> Iterator[pa.RecordBatch]:
-        if not found:
-            return
-        h, other, ids, keys, first = map(np.concatenate, zip(*found))
-        order = np.argsort(h)
-        new = np.ones(len(order), bool)
-        new[1:] = h[order][1:] != h[order][:-1]
-        later = ids > _smallest(ids, order, new)
-        parts = []
-        settled = np.flatnonzero(later)
-        if len(settled):
-            parts.append((turn % groups, [h[:0], other[:0], ids[settled], keys[settled], first[settled]]))
-        rest = np.flatnonzero(~later)
-        group = ((h[rest] >> _U(8)) % _U(groups)).astype(np.int64)
-        by_group = np.argsort(group, kind="stable")
-        rest, cuts = rest[by_group], np.searchsorted(group[by_group], np.arange(groups + 1))
-        for g in np.flatnonzero(np.diff(cuts)).tolist():
-            at = rest[cuts[g] : cuts[g + 1]]
-            parts.append((g, [c[at] for c in (h, other, ids, keys, first)]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([g for g, _ in parts], pa.int32())] + [pa.array([c[i].tobytes() for _, c in parts], pa.binary()) for i in range(5)], ["part", *_PACKED]
-        )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, half = np.frombuffer(sketch.value, np.uint8), cells
-        held: list[tuple[np.ndarray, ...]] = []
-        count = turn = 0
-        for batch in batches:
-            ids, keys = (np.asarray(batch.column(c)) for c in ("id", "key"))
-            for at, data, bounds in slices(batch.column("text")):
-                words = find_words(data, bounds, SPACE_SEPARATED)
-                by_word = words.hashes()
-                h, first = window_hashes(words, size, by_word)
-                a, b = _cells(h, cells)
-                b = b.astype(np.int64) + half
-                some = np.flatnonzero((bits[a >> 3] >> (a & 7).astype(np.uint8)) & (bits[b >> 3] >> (b & 7).astype(np.uint8)) & 1)
-                if not len(some):
-                    continue
-                h, first = h[some], first[some]
-                other = np.zeros(len(h), _U)
-                for j in range(size):
-                    other += by_word[first + j] * _OTHER[j % len(_OTHER)]
-                text = words.text_of[first]
-                held.append((h, (mix(other) >> _U(32)).astype(np.uint32), ids[at + text], keys[at + text], (first - words.first[text]).astype(np.int32)))
-                count += len(h)
-                if count >= _CANDIDATES:
-                    turn += 1
-                    yield from pack(held, turn + len(h))
-                    held, count = [], 0
-        yield from pack(held, turn + count)
-
-    return run
-
-
-def _later_starts(buckets: int):
-    """Of one group of windows: first words of those that also start in a
-    document with a smaller id, packed by bucket of documents."""
-
-    def run(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = [[] for _ in _PACKED]
-        found: list[list[np.ndarray]] = [[] for _ in range(3)]
-        for batch in batches:
-            for row in zip(*[batch.column(c) for c in _PACKED]):
-                got = [np.frombuffer(v.as_buffer(), kind) for v, kind in zip(row, _PACKED_TYPES)]
-                for to, v in zip(held, got) if len(got[0]) else zip(found, got[2:]):
-                    to.append(v)
-        if held[0]:
-            h, other, ids, keys, first = map(np.concatenate, held)
-            order = np.lexsort((other, h))
-            new = np.ones(len(order), bool)
-            new[1:] = (h[order][1:] != h[order][:-1]) | (other[order][1:] != other[order][:-1])
-            later = ids > _smallest(ids, order, new)
-            for to, v in zip(found, (ids[later], keys[later], first[later])):
-                to.append(v)
-        ids, keys, first = map(np.concatenate, found)
-        bucket = (mix(keys.view(_U)) % _U(buckets)).astype(np.int64)
-        order = np.lexsort((keys, bucket))
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        full = np.flatnonzero(np.diff(cuts)).tolist()
-        columns = [pa.array([c[order[cuts[g] : cuts[g + 1]]].tobytes() for g in full], pa.binary()) for c in (ids, keys, first)]
-        yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *columns], ["bucket", "id", "key", "first"])
+    def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        order = _in_order(chunk)
+        windows = Windows.of(chunk["text"].combine_chunks().take(pa.array(order)), size)
+        some = estimated_repeated(windows, cells, dict(zip(answers["part"].to_pylist(), answers["shared"].to_pylist())))
+        number, parts = chunk["chunk"][0].as_py(), []
+        if len(some):
+            h, first, ids = windows.h[some], windows.first[some], np.asarray(chunk["id"])[order][windows.text[some]]
+            other = np.zeros(len(h), _U)
+            for j in range(size):
+                other += windows.by_word[first + j] * _OTHER[j % len(_OTHER)]
+            other = (mix(other) >> _U(32)).astype(np.uint32)
+            by_hash = np.argsort(h)
+            later = ids > _smallest(ids, by_hash, np.concatenate([[True], np.diff(h[by_hash]) != 0]))
+            if later.any():
+                parts.append((number % groups, h[:0], other[:0], ids[:0], first[later]))
+            rest = np.flatnonzero(~later)
+            group = ((h[rest] >> _U(8)) % _U(groups)).astype(np.int64)
+            by_group = np.argsort(group, kind="stable")
+            cuts = np.flatnonzero(np.diff(group[by_group], prepend=-1))
+            for at in np.split(rest[by_group], cuts[1:]):
+                parts.append((int((h[at[0]] >> _U(8)) % _U(groups)), h[at], other[at], ids[at], first[at]))
+        columns = {c: pa.array([p[i + 1].astype(kind).tobytes() for p in parts], pa.binary()) for i, (c, kind) in enumerate(_SENT.items())}
+        return pa.table({"part": pa.array([p[0] for p in parts], pa.int32()), "chunk": pa.array([number] * len(parts), pa.int32()), **columns})
 
     return run
 
 
-def _by_document(_: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document of a bucket, with all its first words."""
-    rows = [[np.frombuffer(v.as_buffer(), kind) for v, kind in zip(row, _PACKED_TYPES[2:])] for batch in batches for row in zip(*[batch.column(c) for c in _PACKED[2:]])]
-    ids, keys, first = map(np.concatenate, zip(*rows))
-    order = np.lexsort((keys, ids))
-    ids, keys, first = ids[order], keys[order], first[order]
-    new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]))
-    offsets = (np.append(new, len(ids)) * 4).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(offsets), pa.py_buffer(first)])
-    yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(keys[new]), packed], ["id", "key", "first"])
+def _later_starts(found: pa.Table) -> pa.Table:
+    """Of one group of windows: first words of those that also start in a document
+    with a smaller id, by chunk."""
+    h, other, ids, first = ([np.frombuffer(v.as_buffer(), kind) for v in found[c]] for c, kind in _SENT.items())
+    chunk = np.asarray(found["chunk"])
+    open_ = [i for i in range(len(h)) if len(h[i])]
+    out = [(chunk[i], first[i]) for i in range(len(h)) if not len(h[i])]
+    if open_:
+        lengths = [len(h[i]) for i in open_]
+        h, other, ids, first = (np.concatenate([c[i] for i in open_]) for c in (h, other, ids, first))
+        order = np.lexsort((other, h))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(h[order]) != 0) | (np.diff(other[order]) != 0)
+        later = ids > _smallest(ids, order, new)
+        ends = np.cumsum(lengths)
+        out += [(chunk[i], first[e - n : e][later[e - n : e]]) for i, n, e in zip(open_, lengths, ends)]
+    out = [(c, f) for c, f in out if len(f)]
+    return pa.table({"chunk": pa.array([c for c, _ in out], pa.int32()), "first": pa.array([f.tobytes() for _, f in out], pa.binary())})
 
 
 def _cut(size: int):
     """Drop covered words, each with the white space after it."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, texts, counts, removed = batch.column("first"), [], [], []
-            for at, data, bounds in slices(batch.column("text")):
-                words = find_words(data, bounds, SPACE_SEPARATED)
-                covered = np.zeros(len(words) + 1, np.int32)
-                for i in range(len(bounds) - 1):
-                    if found[at + i].is_valid:
-                        starts = np.frombuffer(found[at + i].as_buffer(), np.int32) + words.first[i]
-                        np.add.at(covered, starts, 1)
-                        np.add.at(covered, starts + size, -1)
-                gone = np.cumsum(covered[:-1]) > 0
-                counts.append(words.per_text)
-                removed.append(np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first]))
-                keep = np.ones(len(data), bool)
-                if gone.any():
-                    until = np.minimum(np.append(words.start[1:], len(data)), bounds[words.text_of + 1])
-                    edge = np.zeros(len(data) + 1, np.int8)
-                    edge[words.start[gone]] += 1
-                    np.subtract.at(edge, until[gone], 1)
-                    keep = np.cumsum(edge[:-1], dtype=np.int8) == 0
-                texts.append(strings(data, keep, bounds))
-            kept = pa.concat_arrays(texts)
-            if batch.column("text").null_count:
-                kept = pc.if_else(batch.column("text").is_valid(), kept, None)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), kept, pa.array(np.concatenate(counts), pa.int64()), pa.array(np.concatenate(removed), pa.int64())], ["row", "text", "n_words", "n_removed"])
+    def run(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        order = pa.array(_in_order(chunk))
+        given = chunk["text"].combine_chunks().take(order)
+        starts = np.sort(np.concatenate([np.zeros(0, np.int32), *[np.frombuffer(v.as_buffer(), np.int32) for v in found["first"]]]))
+        texts, counts, removed, before = [], [], [], 0
+        for _, data, bounds in slices(given):
+            words = find_words(data, bounds, SPACE_SEPARATED)
+            n = len(words)
+            own = starts[np.searchsorted(starts, before) : np.searchsorted(starts, before + n)] - before
+            before += n
+            gone = np.cumsum(np.bincount(own, minlength=n + 1) - np.bincount(own + size, minlength=n + 1))[:n] > 0
+            counts.append(words.per_text)
+            removed.append(np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first]))
+            keep = np.ones(len(data), bool)
+            if gone.any():
+                until = np.minimum(np.append(words.start[1:], len(data)), bounds[words.text_of + 1])
+                edge = np.zeros(len(data) + 1, np.int8)
+                edge[words.start[gone]] += 1
+                np.subtract.at(edge, until[gone], 1)
+                keep = np.cumsum(edge[:-1], dtype=np.int8) == 0
+            texts.append(strings(data, keep, bounds))
+        kept = pa.concat_arrays(texts)
+        if given.null_count:
+            kept = pc.if_else(given.is_valid(), kept, None)
+        return pa.table({"row": chunk["row"].combine_chunks().take(order), "text": kept, "n_words": pa.array(np.concatenate(counts), pa.int64()), "n_removed": pa.array(np.concatenate(removed), pa.int64())})
 
     return run
 
 
-def _cut_repeats(docs: DataFrame, window: int, id_col: str, text_col: str, max_cells: int) -> DataFrame:
+def _cut_repeats(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
     rows = nest(docs, text_col, id=F.coalesce(column(id_col).cast("long"), F.lit(_LATEST)), key=F.xxhash64(column(text_col)))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = min(max_cells, 1 << max(16, (size // 4).bit_length()))
-    sketch = docs.sparkSession.sparkContext.broadcast(_repeated_cells(rows, window, cells))
-    groups = max(1, size // 6 // _PER_GROUP)
-    starts = (
-        rows.select("id", "key", "text")
-        .mapInArrow(_candidates(window, cells, sketch, groups), "part int, h binary, other binary, id binary, key binary, first binary")
-        .groupBy("part")
-        .applyInArrow(_later_starts(groups), "bucket int, id binary, key binary, first binary")
-        .groupBy("bucket")
-        .applyInArrow(_by_document, "id long, key long, first binary")
-    )
-    found = rows.join(starts, ["id", "key"], "left").select("row", "text", "first")
-    schema = StructType([found.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
-    return found.mapInArrow(_cut(window), schema)
-
-
-def passage_report(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", max_cells: int = MAX_CELLS) -> DataFrame:
+    cells = max(RANGE, 1 << (size // 4).bit_length())
+    chunks, groups = size // CHUNK_BYTES + 1, max(1, size // 6 // _PER_GROUP)
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "key"), F.lit(chunks)).cast("int")).repartition(chunks, "chunk")
+    texts = dealt.groupBy("chunk")
+    shared = texts.applyInArrow(_sketch(window, cells), "part int, chunk int, cells binary").groupBy("part").applyInArrow(_merge, "chunk int, part int, shared binary")
+    repeated = texts.cogroup(shared.groupBy("chunk")).applyInArrow(_candidates(window, cells, groups), "part int, chunk int, h binary, other binary, id binary, first binary")
+    starts = repeated.groupBy("part").applyInArrow(_later_starts, "chunk int, first binary")
+    schema = StructType([rows.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
+    return texts.cogroup(starts.groupBy("chunk")).applyInArrow(_cut(window), schema)
+
+
+def passage_report(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its id, ``kept_text``, ``n_words`` and ``n_removed``.
 
     Ids are whole numbers.  Words are runs of anything but ASCII white space.  Null and empty texts have
     none, and a null stays null.  A null id counts as later than any other.
-    Rows that repeat an id do not remove words from each other.
+    Rows that repeat an id do not remove words from each other; rows that repeat
+    both id and text are handled in one task.
     """
-    cut = _cut_repeats(docs.select(column(id_col), column(text_col)), window, id_col, text_col, max_cells)
+    cut = _cut_repeats(docs.select(column(id_col), column(text_col)), window, id_col, text_col)
     return cut.select(F.col("row").getField(id_col).alias(id_col), F.col("text").alias("kept_text"), "n_words", "n_removed")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", max_cells: int = MAX_CELLS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, all columns kept, without passages that an earlier one
     has.  A document of which nothing is left goes; one that had no words to
     begin with stays.  Otherwise as :func:`passage_report`."""
-    cut = _cut_repeats(docs, window, id_col, text_col, max_cells)
+    cut = _cut_repeats(docs, window, id_col, text_col)
     return unnest(cut.where("n_removed = 0 or n_removed < n_words"), docs.columns, text_col)

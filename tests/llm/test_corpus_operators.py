@@ -6,11 +6,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language, quality, rules, tokens, toxicity
+from ledgerlens.llm import language, passages, quality, rules, tokens, toxicity
 from ledgerlens.llm.decontaminate import benchmark_hits, drop_contaminated
 from ledgerlens.llm.mixing import mixture, rake, sample_mixture
 from ledgerlens.llm.pages import extract_main_text, main_text
@@ -51,7 +52,7 @@ def split(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_repeated_passages_match_brute_force(docs, none, rows):
+def test_repeated_passages_match_brute_force(docs, none, rows, monkeypatch):
     order = lambda i: float("inf") if i is None else i
     first = {}
     for r in rows:
@@ -66,14 +67,31 @@ def test_repeated_passages_match_brute_force(docs, none, rows):
         want.append((str(r[0]), len(w), len(gone), [x for k, x in enumerate(w) if k not in gone]))
     got = [(str(r.doc_id), r.n_words, r.n_removed, split(r.kept_text)) for r in passage_report(docs).collect()]
     assert sorted(got) == sorted(want)
-    # A sketch too small to tell windows apart lets them all through to the exact pass.
-    small = [(str(r.doc_id), r.n_words, r.n_removed, split(r.kept_text)) for r in passage_report(docs, max_cells=1 << 16).collect()]
+    # Many chunks of documents give the same.
+    with monkeypatch.context() as m:
+        m.setattr(passages, "CHUNK_BYTES", 1 << 15)
+        small = [(str(r.doc_id), r.n_words, r.n_removed, split(r.kept_text)) for r in passage_report(docs).collect()]
     assert sorted(small) == sorted(want)
     kept = remove_repeated_passages(docs)
     assert kept.dtypes == docs.dtypes and kept.count() == sum(g == 0 or g < n for _, n, g, _ in want)
     assert passage_report(none).count() == 0
 
 
+def test_merged_sketch_finds_all_windows_of_several_chunks():
+    rng, cells = np.random.default_rng(5), 4 * passages.RANGE
+    common = " ".join(map(str, rng.integers(0, 1 << 40, 500)))
+    chunks = [pa.table({"text": [common + " " + " ".join(map(str, rng.integers(0, 1 << 40, 200_000)))], "chunk": [i]}) for i in range(3)]
+    sketches = pa.concat_tables([passages._sketch(13, cells)(chunk) for chunk in chunks])
+    parts = set(sketches["part"].to_pylist())
+    assert parts == set(range(8))
+    merged = pa.concat_tables([passages._merge(sketches.filter(pc.equal(sketches["part"], k))) for k in parts])
+    for i, chunk in enumerate(chunks):
+        own = merged.filter(pc.equal(merged["chunk"], i))
+        windows = passages.Windows.of(chunk["text"], 13)
+        found = passages.estimated_repeated(windows, cells, dict(zip(own["part"].to_pylist(), own["shared"].to_pylist())))
+        assert set(range(488)) <= set(found.tolist()) and len(found) < 488 + 100
+
+
 def test_rows_without_an_id_are_not_taken_for_each_other(spark):
     passage = " ".join(f"word{i}" for i in range(13))
     texts = [f"before it {passage} 14966", "short 61641"]  # alike in a 32-bit Murmur3 hash
