@@ -3,20 +3,23 @@
 A fingerprint sums up the hashes of a text's word shingles in 64 bits; texts
 whose fingerprints differ in few bits are near copies.  Copies share one
 fingerprint, so only different fingerprints are compared.  Two that differ in
-at most r bits agree in at least one of r + 1 bit blocks.  Each block value has
-its own BK-tree, whose children are keyed by their distance to the parent, and
-a search follows only edges within r of its own distance.  Blocks that hold
-many fingerprints are split into slices, and every pair of slices gets a tree.
+at most r bits agree in at least two of r + 2 bit blocks.  The values of each two
+blocks have their own BK-tree, whose children are keyed by their distance to the
+parent, and a search follows only edges within r of its own distance.  Two blocks
+are 20 bits and more at the usual radius, so even among billions of fingerprints
+few share a tree by chance.  Values that many do share are split into slices, and
+every pair of slices gets a tree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +28,8 @@ from ledgerlens.llm.wordspans import slices
 from ledgerlens.operators.graph import connected_components
 
 BITS = 64
-SLICE = 1 << 18  # fingerprints of one slice of a block value
+SLICE = 1 << 18  # fingerprints of one slice of a pair of block values
+SALTS = 8  # tasks that share the rows of one fingerprint or component
 _PER_GROUP = 1 << 16  # rows of one task's group of trees, about
 _PAIRS = 1 << 20  # searches that go on at once
 _U = np.uint64
@@ -144,11 +148,18 @@ def _link(radius: int):
     return run
 
 
-def _block(i: int, radius: int):
-    """The bits of a fingerprint's block i, with the block's number above them."""
-    low, high = i * BITS // (radius + 1), (i + 1) * BITS // (radius + 1)
-    bits = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-    return F.xxhash64(F.lit(i), bits)
+def _block_pairs(radius: int) -> list[Column]:
+    """A key for the values of each two of a fingerprint's blocks."""
+    cuts = [i * BITS // (radius + 2) for i in range(radius + 3)]
+    values = [F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1)) for low, high in pairwise(cuts)]
+    return [F.xxhash64(F.lit(i), F.lit(j), values[i], values[j]) for i, j in combinations(range(radius + 2), 2)]
+
+
+def _look_up(rows: DataFrame, key: str, table: DataFrame, spread: str) -> DataFrame:
+    """Join rows with the one table row of their key.  Rows of a key that many
+    share are dealt over ``SALTS`` tasks by ``spread``."""
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int")).join(copies, [key, "salt"]).drop("salt")
 
 
 def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
@@ -157,14 +168,15 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     link to another."""
     if not 0 <= radius < BITS:
         raise ValueError(f"radius must lie in 0 to {BITS - 1}")
-    blocks = prints.select("fingerprint", F.explode(F.array(*[_block(i, radius) for i in range(radius + 1)])).alias("block"))
+    keys = _block_pairs(radius)
+    blocks = prints.select("fingerprint", F.explode(F.array(*keys)).alias("block"))
     large = blocks.groupBy("block").count().where(F.col("count") > SLICE)
     slices_ = blocks.join(large, "block", "left").withColumn("n", F.ceil(F.coalesce("count", F.lit(1)) / SLICE).cast("int"))
     own = F.pmod(F.xxhash64("fingerprint"), "n").cast("int")
     pairs = slices_.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
         "fingerprint", F.xxhash64("block", F.least(own, "other"), F.greatest(own, "other")).alias("tree")
     )
-    groups = max(1, prints.count() * (radius + 1) // _PER_GROUP)
+    groups = max(1, prints.count() * len(keys) // _PER_GROUP)
     found = pairs.withColumn("part", F.pmod("tree", F.lit(groups))).groupBy("part").applyInArrow(_link(radius), "src long, dst long")
     return connected_components(found).select(F.col("vertex").alias("fingerprint"), "component")
 
@@ -182,10 +194,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4, id
     found = written(rows.mapInArrow(_fingerprint(shingle), schema), "fingerprints")
     smallest = found.groupBy("fingerprint").agg(F.min("id").alias("least"))
     components = linked_fingerprints(smallest.select("fingerprint"), radius)
-    named = smallest.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    names = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_print = named.join(names, "component").select("fingerprint", "component_id")
-    return found.join(by_print, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    linked = smallest.join(components, "fingerprint")
+    names = linked.groupBy("component").agg(F.min("least").alias("component_id"))
+    named = _look_up(linked, "component", names, "fingerprint").select("fingerprint", "component_id")
+    by_print = smallest.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "least").alias("component_id"))
+    return _look_up(found, "fingerprint", by_print, "id").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
