@@ -22,10 +22,8 @@ from ledgerlens.llm.tokens import count_tokens
 
 _WHITE = r"[ \t-\r]+"
 
-#: Words that tell two kinds of toxic text apart where labels give one overall mark.
-INSULTS = ["clown", "idiot", "loser", "moron", "scum"]
-CONTEMPT = ["disgusting", "pathetic", "stupid", "trash", "worthless"]
-TOXICITY = ["insult", "contempt", "toxic"]
+#: Labels give one overall mark; two kinds of toxic text are told apart by their words.
+TOXICITY = ["kind_1", "kind_2", "toxic"]
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,19 +60,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_chain(spark: SparkSession, folder: str) -> list[toxicity.Link]:
-    """The chain insult, contempt, toxic, learned from labelled documents."""
-    docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels")
-    has = lambda words: F.col("text").rlike(r"(?i)\b(" + "|".join(words) + r")\b")
-    kinds = docs.select("doc_id", has(INSULTS).alias("insults"), has(CONTEMPT).alias("contempts"))
-    marked = labels.join(kinds, "doc_id").select(
-        "doc_id", (F.col("insults") & (F.col("toxic") == 1)).cast("int").alias("insult"), (F.col("contempts") & (F.col("toxic") == 1)).cast("int").alias("contempt"), "toxic"
-    )
-    return toxicity.train(docs, marked, TOXICITY)
+    """Two kinds of toxic text and toxic text as a whole, learned from labelled documents."""
+    return toxicity.train(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), ["toxic"], kinds=2)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Probability of insults, contempt and toxic text in each document, and the
+    """Probability of each kind of toxic text and of any in each document, and the
     verdict at even odds."""
     scores = toxicity.toxicity(read_table(spark, folder, "documents"), toxicity_chain(spark, folder), TOXICITY)
     return scores.withColumn("is_toxic", F.col("toxic") >= 0.5)

@@ -5,6 +5,10 @@ words and word beginnings that occur unevenly with and without the category, and
 over the probabilities of all earlier categories.  Those come from models that did not
 see the document during training (out-of-fold), so a later model learns how far
 it can trust them on new text.
+
+Where labels give one overall mark only, its kinds are found first: marked texts are
+grouped by the words that tell them from others, and each group is a category
+ahead of the overall one.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ FOLDS = 5
 BEGINNING = 7  # bytes of a longer word that inflected forms share
 REPEATS = (2, 3, 4, 6)
 _LEAST_CHI2 = 12.0  # of a word with a category; below, it is left out
+_KIND_WORDS = 256  # most telling words that kinds are told apart by
+_KIND_ROUNDS = 50
 
 
 @dataclass
@@ -47,14 +53,54 @@ def _rows(index: np.ndarray, first: np.ndarray, some: np.ndarray) -> tuple[np.nd
     return index[np.arange(n.sum()) - np.repeat(ends - n, n) + np.repeat(first[some], n)], np.concatenate([[0], ends])
 
 
-def fit_link(index: np.ndarray, first: np.ndarray, earlier: np.ndarray, y: np.ndarray, steps: int = 80) -> Link:
-    """Logistic regression with a ridge penalty, by Adam on all rows at once."""
+def _telling(index: np.ndarray, first: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How much more often (or, below zero, less often) each word is in texts with
+    the category than by chance: chi-square, signed."""
     size, n, positive = 1 << WORD_BITS, len(y), y.sum()
     seen = np.bincount(index, minlength=size)
-    with_y = np.bincount(index, np.repeat(y, np.diff(first)), size)
-    expected = seen * positive / max(n, 1)
-    spread = np.maximum(expected * (1 - positive / max(n, 1)) * (1 - seen / max(n, 1)), 1e-9)
-    used = np.flatnonzero((seen >= 3) & ((with_y - expected) ** 2 / spread >= _LEAST_CHI2))
+    more = np.bincount(index, np.repeat(y, np.diff(first)), size) - seen * positive / max(n, 1)
+    spread = np.maximum(seen * positive / max(n, 1) * (1 - positive / max(n, 1)) * (1 - seen / max(n, 1)), 1e-9)
+    return np.where(seen >= 3, np.sign(more) * more**2 / spread, 0.0)
+
+
+def find_kinds(index: np.ndarray, first: np.ndarray, y: np.ndarray, kinds: int) -> np.ndarray:
+    """Group the marked texts by their telling words (spherical k-means): a column of
+    0 and 1 for each kind.  Marked texts without such words are of no kind."""
+    out = np.zeros((len(y), kinds))
+    score = _telling(index, first, y)
+    words = np.argsort(-score, kind="stable")[:_KIND_WORDS]
+    words = words[score[words] >= _LEAST_CHI2]
+    place = np.full(1 << WORD_BITS, -1)
+    place[words] = np.arange(len(words))
+    marked = np.flatnonzero(y > 0)
+    own, bounds = _rows(index, first, marked)
+    row, at = np.repeat(np.arange(len(marked)), np.diff(bounds)), place[own]
+    has = np.zeros((len(marked), len(words)), np.float32)
+    has[row[at >= 0], at[at >= 0]] = 1
+    some = has.any(axis=1)
+    marked, has = marked[some], has[some] / np.sqrt(has[some].sum(axis=1, keepdims=True))
+    if not kinds or not len(marked):
+        return out
+    # Start far apart: each centre is the text least like those before it.
+    centres = has[[int(np.argmin(has @ has.mean(axis=0)))]]
+    while len(centres) < kinds:
+        centres = np.vstack([centres, has[int(np.argmin((has @ centres.T).max(axis=1)))]])
+    kind = np.full(len(marked), -1)
+    for _ in range(_KIND_ROUNDS):
+        now = np.argmax(has @ centres.T, axis=1)
+        if (now == kind).all():
+            break
+        kind = now
+        sums = np.stack([has[kind == k].sum(axis=0) for k in range(kinds)])
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    out[marked, kind] = 1
+    return out
+
+
+def fit_link(index: np.ndarray, first: np.ndarray, earlier: np.ndarray, y: np.ndarray, steps: int = 300) -> Link:
+    """Logistic regression with a ridge penalty, by Adam on all rows at once."""
+    size, n, positive = 1 << WORD_BITS, len(y), y.sum()
+    used = np.flatnonzero(np.abs(_telling(index, first, y)) >= _LEAST_CHI2)
     place = np.full(size, -1)
     place[used] = np.arange(len(used))
     at = place[index]
@@ -123,9 +169,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *batch.columns[1:]], ["words", *batch.schema.names[1:]])
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text") -> list[Link]:
+def train(docs: DataFrame, labels: DataFrame, categories: list[str], kinds: int = 0, rows: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text") -> list[Link]:
     """Fit the chain on at most ``rows`` labelled documents.  ``labels`` has 0 or
-    1 in a column per category.  Without labelled documents all models are even."""
+    1 in a column per category.  The chain starts with so many ``kinds`` of the last
+    category, found in its texts.  Without labelled documents all models are even."""
     sample = labelled_sample(docs, labels, categories, rows, id_col, text_col)
     schema = StructType().add("words", "binary")
     for f in sample.schema.fields[1:]:
@@ -134,7 +181,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], rows: int =
     parts = [np.frombuffer(w.as_buffer(), np.int32) for w in got.column("words")]
     first = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
     index = np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
-    return fit_chain(index, first, np.column_stack([np.asarray(got.column(i + 1), np.float64) for i in range(len(categories))]))
+    marks = np.column_stack([np.asarray(got.column(i + 1), np.float64) for i in range(len(categories))])
+    return fit_chain(index, first, np.column_stack([find_kinds(index, first, marks[:, -1], kinds), marks]))
 
 
 def _score(chain):

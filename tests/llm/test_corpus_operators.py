@@ -16,7 +16,7 @@ from ledgerlens.llm.decontaminate import benchmark_hits, drop_contaminated
 from ledgerlens.llm.mixing import mixture, rake, sample_mixture
 from ledgerlens.llm.pages import extract_main_text, main_text
 from ledgerlens.llm.passages import passage_report, remove_repeated_passages
-from ledgerlens.llm.simhash import Trees, _join_up, keep_one_of_each_group, near_duplicate_groups
+from ledgerlens.llm.simhash import Trees, _join_up, keep_one_of_each_group, linked_fingerprints, near_duplicate_groups
 from ledgerlens.llm.textstats import COUNTS
 from ledgerlens.llm.tokens import count_huge, count_tokens
 
@@ -365,3 +365,28 @@ def test_code_lengths_make_a_probability():
         base = int.from_bytes(context, "big") << 8
         grams = np.array([base | b for b in range(256)], np.uint64)
         assert np.exp2(-trees.lengths(grams, np.full(256, known))[:, 0].astype(float)).sum() <= 1 + 1e-6
+
+
+def test_kinds_of_marked_texts_follow_their_words():
+    # Words 1 and 2 mark one kind, 3 and 4 the other; 9 is in every text.
+    texts = [[1, 2, 9], [3, 4, 9], [1, 9], [4, 9]] * 20 + [[9, 10 + i] for i in range(80)] + [[9]]
+    marked = np.array([1.0] * 80 + [0.0] * 80 + [1.0])
+    first = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    kinds = toxicity.find_kinds(np.concatenate(texts), first, marked, 2)
+    one, other = kinds[0], kinds[1]
+    assert one.sum() == other.sum() == 1 and (one != other).all()
+    assert (kinds[:80:2] == one).all() and (kinds[1:80:2] == other).all() and not kinds[80:].any()
+    assert not toxicity.find_kinds(np.concatenate(texts), first, marked * 0, 2).any()
+
+
+def test_block_pairs_meet_wherever_fingerprints_are_close(spark):
+    rng = random.Random(4)
+    pairs = []
+    for _ in range(300):
+        a = rng.getrandbits(64)
+        b = a
+        for bit in rng.sample(range(64), 4):
+            b ^= 1 << bit
+        pairs.append([int(np.uint64(x).view(np.int64)) for x in (a, b)])
+    found = {r.fingerprint: r.component for r in linked_fingerprints(spark.createDataFrame([(x,) for p in pairs for x in p], "fingerprint long"), 4).collect()}
+    assert all(found[a] == found[b] for a, b in pairs) and len(set(found.values())) == 300
