@@ -71,6 +71,12 @@ class Windows:
         return ((mix(self.h) if row else self.h) & _U(cells - 1)).astype(np.int64)
 
 
+def _different(cell: np.ndarray) -> np.ndarray:
+    """Sorted, each once.  Sorting is several times faster here than np.unique, which hashes."""
+    cell.sort()
+    return cell[np.diff(cell, prepend=-1) != 0]
+
+
 def _ranges(cell: np.ndarray, row: int, cells: int) -> list[tuple[int, np.ndarray]]:
     """Sorted cells of a row by range: (number of the range, places in it)."""
     number = cell // RANGE
@@ -93,7 +99,7 @@ def _sketch(size: int, cells: int):
 
     def run(chunk: pa.Table) -> pa.Table:
         windows = Windows.of(chunk["text"], size)
-        found = [part for row in range(ROWS) for part in _ranges(np.unique(windows.cells(row, cells)), row, cells)]
+        found = [part for row in range(ROWS) for part in _ranges(_different(windows.cells(row, cells)), row, cells)]
         return pa.table({
             "part": pa.array([k for k, _ in found], pa.int32()), "chunk": pa.array([chunk["chunk"][0].as_py()] * len(found), pa.int32()),
             "cells": pa.array([_packed(places) for _, places in found], pa.binary()),
