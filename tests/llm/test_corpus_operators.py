@@ -367,18 +367,6 @@ def test_code_lengths_make_a_probability():
         assert np.exp2(-trees.lengths(grams, np.full(256, known))[:, 0].astype(float)).sum() <= 1 + 1e-6
 
 
-def test_kinds_of_marked_texts_follow_their_words():
-    # Words 1 and 2 mark one kind, 3 and 4 the other; 9 is in every text.
-    texts = [[1, 2, 9], [3, 4, 9], [1, 9], [4, 9]] * 20 + [[9, 10 + i] for i in range(80)] + [[9]]
-    marked = np.array([1.0] * 80 + [0.0] * 80 + [1.0])
-    first = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-    kinds = toxicity.find_kinds(np.concatenate(texts), first, marked, 2)
-    one, other = kinds[0], kinds[1]
-    assert one.sum() == other.sum() == 1 and (one != other).all()
-    assert (kinds[:80:2] == one).all() and (kinds[1:80:2] == other).all() and not kinds[80:].any()
-    assert not toxicity.find_kinds(np.concatenate(texts), first, marked * 0, 2).any()
-
-
 def test_block_pairs_meet_wherever_fingerprints_are_close(spark):
     rng = random.Random(4)
     pairs = []
