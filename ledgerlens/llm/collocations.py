@@ -1,26 +1,23 @@
 """Phrases whose words occur together far more often than alone.
 
-The texts are cut into shards of some million words.  A phrase counts over all shards,
-and no shard knows the others, so shards learn in three rounds what can still be
-frequent:
-
-1. Every shard counts its words.  A phrase holds only words that are frequent.
-2. Every shard counts pairs of such words that stand side by side, under a 64-bit
-   hash.  Two pairs with equal hashes would be counted together: among ten billion
-   different pairs, less than one run in a thousand has this happen to a frequent one.
-3. What is left of a shard gets an FM-index over its word numbers, sorted by what
-   follows each word and by what comes before it.  Phrases grow by one word to the
-   right and to the left in turn, as intervals of both orders, up to ``LONGEST``
-   words.  Their counts add up exactly over the shards.
-
-Between rounds only counts travel, and the shards' word numbers.  A word or phrase
-that every text has is one row per shard, never one per occurrence.
+The texts are cut into shards of some million words, and a phrase counts over all of
+them.
+
+1. Every shard counts its words.  A phrase holds only words that are frequent, and
+   those get numbers that all shards share.
+2. Every shard cuts a window at each place where two frequent words stand side by side:
+   these and what follows, up to ``LONGEST`` words.  Equal windows of a shard are one
+   with a count.
+3. Windows that begin alike meet in one group.  Each phrase is the beginning of as many
+   windows as it has occurrences, so the group counts phrases of all lengths exactly,
+   and only frequent ones leave it.
+
+So at most one window a word travels, whatever share of the text is frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +30,11 @@ from ledgerlens.llm.wordspans import Words, find_words, mix, slices
 from ledgerlens.session import written
 
 LONGEST = 5
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
+WORDS_PER_GROUP = 2_000_000
+#: Words as common as this would fill a group: their windows are dealt by the next word too.
+BUSY = 500_000
+CLASSES = 1 << 14
 SALTS = 64
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(0x09, 0x0E), *b".,;:!?"]] = False
@@ -100,136 +101,96 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _shard(shard, data, bounds, batch.column("lang").slice(i, len(bounds) - 1).dictionary_encode())
 
 
-def _live(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Frequent words of a shard by number, their keys, and the rows of pairs."""
-    number = np.asarray(found["number"].fill_null(0))
-    key = np.asarray(found["key"]).view(_U)
-    word = number > 0
-    order = np.argsort(number[word])
-    return number[word][order], key[word][order], np.flatnonzero(~word)
-
-
-def _sequence(shard: pa.Table, number: np.ndarray) -> np.ndarray:
-    """The shard's text with frequent words numbered from 1; all others are 0."""
-    old = _unpacked(shard["numbers"][0].as_py())
-    new = np.zeros(int(old.max()) + 1, np.int32)
-    new[number] = np.arange(1, len(number) + 1)
-    return new[old]
-
-
-def _pairs(sequence: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent words stand side by side, and a hash of the two."""
+def windows(sequence: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different windows of a sequence of numbers up to ``words``, in which 0 ends
+    a phrase: (one column per window, with 0 after its end; counts)."""
     at = np.flatnonzero((sequence[:-1] > 0) & (sequence[1:] > 0))
-    return at, mix(key[sequence[at] - 1] * _U(3) + mix(key[sequence[at + 1] - 1]))
-
-
-def _count_pairs(shard: pa.Table, found: pa.Table) -> pa.Table:
-    if not shard.num_rows or not found.num_rows:
-        return pa.table({"shard": pa.array([], pa.int64()), "key": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-    number, key, _ = _live(found)
-    pair, n = np.unique(_pairs(_sequence(shard, number), key)[1], return_counts=True)
-    return pa.table({"shard": np.full(len(pair), shard["shard"][0].as_py()), "key": pair.view(np.int64), "n": n})
-
-
-@dataclass
-class Side:
-    """One order of an FM-index.  Places are sorted by the words on one side;
-    ``next_word`` is the word on the other side of each, and ``moved`` where the
-    place of that word is in the same order."""
-
-    next_word: np.ndarray
-    moved: np.ndarray
-
-    @classmethod
-    def build(cls, sequence: np.ndarray, step: int, depth: int) -> Side:
-        """Sort by the words at distance 0, ``step``, 2 ``step``...: ``depth`` words are
-        enough for phrases of that length."""
-        edge = np.zeros(depth, sequence.dtype)
-        padded = np.concatenate([edge, sequence, edge])
-        ahead = [padded[depth + step * d : depth + step * d + len(sequence)] for d in range(depth)]
-        order = np.lexsort(ahead[::-1])
-        before = padded[order + depth - step]
-        back = np.argsort(before, kind="stable")
-        moved = np.empty(len(back), np.int64)
-        moved[back] = np.arange(len(back))
-        return cls(before, moved)
-
-
-def _extended(side: Side, start: np.ndarray, other: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All phrases one word longer: which phrase each grew from, the new word, its
-    start in this order and in the other, and its count."""
-    ends = np.cumsum(n)
-    parent = np.repeat(np.arange(len(n)), n)
-    place = np.arange(ends[-1] if len(n) else 0) + np.repeat(start - ends + n, n)
-    word = side.next_word[place]
-    order = np.lexsort((word, parent))
-    parent, word, place = parent[order], word[order], place[order]
-    first = np.flatnonzero(np.concatenate([[True], (parent[1:] != parent[:-1]) | (word[1:] != word[:-1])])) if len(word) else np.zeros(0, np.int64)
-    count = np.diff(np.append(first, len(word)))
-    real = word[first] > 0
-    first, count = first[real], count[real]
-    grown = parent[first]
-    return grown, word[first], side.moved[place[first]], other[grown] + first - (ends - n)[grown], count
-
-
-def phrases(sequence: np.ndarray, longest: int = LONGEST) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every phrase of 2 to ``longest`` words of a sequence in which 0 ends a phrase:
-    (one row of words per phrase, counts), length after length."""
-    if not (sequence > 0).any():
-        return
-    sequence = np.pad(sequence, 1)  # so every word has a word on either side
-    left, right = Side.build(sequence, 1, longest), Side.build(sequence, -1, longest)
-    size = np.bincount(sequence)
-    begin = np.cumsum(size) - size
-    word = np.flatnonzero(size[1:]) + 1
-    phrase, n = word[:, None], size[word]
-    # Intervals in the order by following words, and in the one by words before.
-    by_next, by_last = begin[word], begin[word]
-    for length in range(2, longest + 1):
-        if length % 2 == 0:
-            grown, word, by_last, by_next, n = _extended(right, by_last, by_next, n)
-            phrase = np.column_stack([phrase[grown], word])
-        else:
-            grown, word, by_next, by_last, n = _extended(left, by_next, by_last, n)
-            phrase = np.column_stack([word, phrase[grown]])
-        yield phrase, n
-
-
-def _counted(phrase: np.ndarray, n: np.ndarray, key: np.ndarray) -> pa.Table:
-    words = [pa.array(key[phrase[:, i] - 1].view(np.int64)) if i < phrase.shape[1] else pa.nulls(len(n), pa.int64()) for i in range(LONGEST)]
-    return pa.table([*words, pa.array(n)], [*_KEYS, "n"])
-
-
-def _count_phrases(shard: pa.Table, found: pa.Table) -> pa.Table:
+    padded = np.pad(sequence, (0, LONGEST))
+    found = np.empty((LONGEST, len(at)), np.int32)
+    rest = np.zeros(len(at), _U)
+    for i in range(LONGEST):
+        found[i] = padded[at + i]
+        if i > 1:
+            found[i][found[i - 1] == 0] = 0
+            rest = mix(rest + found[i].astype(_U))
+    # By the first two words; a hash brings equal windows together.
+    bits = _U(words.bit_length())
+    order = np.argsort((((found[0].astype(_U) << bits) | found[1].astype(_U)) << (_U(64) - _U(2) * bits)) | (rest >> (_U(2) * bits)))
+    found = found[:, order]
+    first = np.flatnonzero(np.append(True, (found[:, 1:] != found[:, :-1]).any(axis=0))[: len(at)])
+    return found[:, first], np.diff(np.append(first, len(at)))
+
+
+def frequent_phrases(found: np.ndarray, n: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What at least ``least`` windows begin with, from 2 words on: (one row of words per
+    phrase, counts), length after length.  A window with a negative count has its
+    first two words counted elsewhere."""
+    apart, n = n < 0, np.abs(n)
+    key, weight = (found[0].astype(np.int64) << 32) | found[1], np.where(apart, 0, n)
+    for length in range(2, LONGEST + 1):
+        # Most phrases are rare, and few share a cell with enough others to stay.
+        cell = (mix(key.view(_U)) & _U((1 << max(10, len(key).bit_length())) - 1)).view(np.int64)
+        stays = np.flatnonzero((np.bincount(cell, weight)[cell] >= least) | apart) if len(key) else np.zeros(0, np.int64)
+        found, n, apart, weight = found[:, stays], n[stays], apart[stays], weight[stays]
+        _, first, group = np.unique(key[stays], return_index=True, return_inverse=True)
+        total = np.bincount(group, weight, len(first)).astype(np.int64)
+        enough = total >= least
+        yield found[:length, first[enough]].T, total[enough]
+        if length < LONGEST:
+            grows = np.flatnonzero((enough[group] | apart) & (found[length] > 0))
+            found, n = found[:, grows], n[grows]
+            key, weight, apart = (group[grows] << 32) | found[length], n, np.zeros(len(n), bool)
+
+
+def phrases(sequence: np.ndarray, least: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every phrase of a sequence in which 0 ends a phrase, as ``frequent_phrases``."""
+    return frequent_phrases(*windows(sequence, int(sequence.max(initial=1))), least)
+
+
+def _dealt(shard: pa.Table, found: pa.Table, groups: int) -> pa.Table:
+    """A shard's windows in the words' shared numbers, packed for each group."""
     out = []
     if shard.num_rows and found.num_rows:
-        number, key, rows = _live(found)
-        sequence = _sequence(shard, number)
-        at, pair = _pairs(sequence, key)
-        live = np.asarray(found["key"]).view(_U)[rows]
-        at = at[np.isin(pair, live)]
-        # One shard of each pair knows how often it occurs in all of them.
-        total = np.asarray(found["f"].fill_null(0))[rows]
-        live, total = live[total > 0], total[total > 0]
-        named, first = np.unique(pair, return_index=True)
-        own = np.isin(named, live)
-        order = np.argsort(live)
-        place = sequence[np.flatnonzero((sequence[:-1] > 0) & (sequence[1:] > 0))[first[own]][:, None] + np.arange(2)]
-        out.append(_counted(place, total[order][np.searchsorted(live[order], named[own])], key))
-        # Keep only words in a frequent pair, and end phrases between other pairs.
-        joined = np.zeros(len(sequence) + 1, bool)
-        joined[at + 1] = True  # joined to the word before it
-        kept = np.flatnonzero(joined[:-1] | joined[1:])
-        gaps = np.cumsum(~joined[kept])
-        cut = np.zeros(len(kept) + (int(gaps[-1]) if len(gaps) else 0), np.int32)
-        cut[np.arange(len(kept)) + gaps] = sequence[kept]
-        out += [_counted(phrase, n, key) for phrase, n in phrases(cut) if phrase.shape[1] > 2]
-    return pa.concat_tables(out) if out else pa.table({c: pa.array([], pa.int64()) for c in [*_KEYS, "n"]})
-
-
-def _frequent(counts: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """The rows of keys whose counts add up to ``least`` over all shards, with ``f``."""
-    return counts.withColumn("f", F.sum("n").over(Window.partitionBy(*keys))).where(F.col("f") >= least)
+        found = found.sort_by("id")
+        shared, busy = np.append(0, np.asarray(found["id"])), np.append(False, np.asarray(found["f"]) >= BUSY)
+        old = _unpacked(shard["numbers"][0].as_py())
+        new = np.zeros(int(old.max()) + 1, np.int32)
+        new[np.asarray(found["number"])] = np.arange(1, len(shared))
+        window, n = windows(new[old], len(shared))
+        # Two busy words are counted here, so that the third can deal out their windows.
+        apart = np.flatnonzero(busy[window[0]] & busy[window[1]] & (window[2] > 0))
+        pair = window[:2, apart]
+        first = np.flatnonzero(np.append(True, (pair[:, 1:] != pair[:, :-1]).any(axis=0))[: len(apart)])
+        pairs = np.zeros((LONGEST, len(first)), np.int32)
+        pairs[:2] = pair[:, first]
+        together = np.add.reduceat(n[apart], first) if len(first) else n[:0]
+        n[apart] *= -1
+        window, n = np.concatenate([window, pairs], axis=1), np.append(n, together)
+
+        by = mix(shared.astype(_U))
+        place = by[window[0]]
+        place = np.where(busy[window[0]], mix(place + by[window[1]]), place)
+        place = np.where(n < 0, mix(place + by[window[2]]), place) % _U(groups)
+        order = np.argsort(place.astype(np.uint16 if groups <= 1 << 16 else np.uint32), kind="stable")
+        place, rows = place[order], np.vstack([shared[window[:, order]], n[order]])
+        cuts = np.append(np.flatnonzero(np.append(True, place[1:] != place[:-1])[: len(place)]), len(place))
+        out = [(int(place[i]), j - i, pa.compress(_packed(rows[:, i:j].ravel()), "zstd", asbytes=True)) for i, j in zip(cuts[:-1], cuts[1:])]
+    group, size, packed = zip(*out) if out else ((), (), ())
+    return pa.table({"group": pa.array(group, pa.int64()), "size": pa.array(size, pa.int64()), "windows": pa.array(packed, pa.binary())})
+
+
+def _counted(dealt: pa.Table, least: int) -> pa.Table:
+    """The frequent phrases of one group."""
+    parts = []
+    for size, packed in zip(dealt["size"].to_pylist(), dealt["windows"]):
+        parts.append(_unpacked(pa.decompress(packed.as_buffer(), size * (LONGEST + 1) * 4, "zstd")).reshape(LONGEST + 1, size))
+    rows = np.concatenate(parts, axis=1)
+    del parts
+    out = []
+    for phrase, n in frequent_phrases(rows[:LONGEST], rows[LONGEST], least):
+        words = [pa.array(phrase[:, i]) if i < phrase.shape[1] else pa.nulls(len(n), pa.int32()) for i in range(LONGEST)]
+        out.append(pa.table([*words, pa.array(n)], [*_KEYS, "a"]))
+    return pa.concat_tables(out)
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -248,18 +209,20 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     counts = found.where(F.col("number").isNotNull()).drop("numbers")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("words_n"))
 
-    words = _frequent(counts, ["lang", "word"], least).select("shard", "number", F.xxhash64("lang", "word").alias("key"), "lang", "word", "f")
-    words = written(words, "phrase-words")
-    numbers = words.select("shard", "number", "key")
-    pairs = shards.groupBy("shard").cogroup(numbers.groupBy("shard")).applyInArrow(_count_pairs, "shard long, key long, n long")
-    first = F.min("shard").over(Window.partitionBy("key")) == F.col("shard")
-    live = _frequent(pairs.withColumn("first", first), ["key"], least).select("shard", "key", F.when(F.col("first"), F.col("f")).alias("f"))
-    grown = shards.groupBy("shard").cogroup(numbers.unionByName(live, allowMissingColumns=True).groupBy("shard")).applyInArrow(
-        _count_phrases, ", ".join(f"{c} long" for c in [*_KEYS, "n"])
-    )
-    together = grown.groupBy(*_KEYS).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    # Sorted once: by classes of words, so that frequent words can be numbered in each.
+    sorted_words = counts.withColumn("class", F.pmod(F.hash("lang", "word"), F.lit(CLASSES)))
+    same = Window.partitionBy("class", "lang", "word")
+    words = sorted_words.withColumns({"f": F.sum("n").over(same), "named": F.min("shard").over(same) == F.col("shard")}).where(F.col("f") >= least)
+    rank = F.dense_rank().over(Window.partitionBy("class").orderBy("lang", "word"))
+    words = words.withColumn("id", ((rank - 1) * CLASSES + F.col("class") + 1).cast("int"))
+    words = written(words.select("shard", "number", "id", "f", *(F.when(F.col("named"), F.col(c)).alias(c) for c in ("lang", "word"))), "phrase-words")
+    vocabulary = words.where(F.col("word").isNotNull()).select(F.col("id").alias("key"), "lang", "word", "f")
+
+    groups = (counts.agg(F.sum("n")).first()[0] or 0) // WORDS_PER_GROUP + 1
+    numbers = words.select("shard", "number", "id", "f")
+    dealt = shards.groupBy("shard").cogroup(numbers.groupBy("shard")).applyInArrow(lambda shard, found: _dealt(shard, found, groups), "group long, size long, windows binary")
+    together = dealt.groupBy("group").applyInArrow(lambda windows: _counted(windows, least), ", ".join(f"{c} int" for c in _KEYS) + ", a long")
     together = written(together.select(F.array_compact(F.array(*_KEYS)).alias("words"), "a"), "phrases")
-    vocabulary = words.groupBy("key").agg(F.any_value("lang").alias("lang"), F.any_value("word").alias("word"), F.any_value("f").alias("f"))
     return _ranked(_scored(together, vocabulary, totals), top)
 
 

@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from ledgerlens.llm import collocations as C
@@ -50,6 +52,25 @@ def test_index_finds_every_phrase():
         assert len(dict(got)) == len(got) and dict(got) == want
 
 
+def test_shards_send_one_window_a_word_and_groups_return_frequent_phrases(monkeypatch):
+    monkeypatch.setattr(C, "BUSY", 150)
+    r = np.random.default_rng(2)
+    texts = [np.minimum(r.geometric(0.2, 400), 30) * (r.random(400) > 0.1) for _ in range(6)]
+    f = np.bincount(np.concatenate(texts), minlength=31)
+    assert (f[1:] >= 150).sum() > 2
+    words = lambda t: np.unique(t[t > 0])
+    found = lambda t: pa.table({"number": pa.array(words(t), pa.int32()), "id": pa.array(words(t) * 1000, pa.int32()), "f": f[words(t)]})
+    dealt = pa.concat_tables([C._dealt(pa.table({"numbers": [C._packed(t)]}), found(t), 7) for t in texts])
+    pairs_of_busy = 6 * int((f[1:] >= 150).sum()) ** 2
+    assert sum(dealt["size"].to_pylist()) <= sum(int((t > 0).sum()) for t in texts) + pairs_of_busy
+    got = []
+    for group in set(dealt["group"].to_pylist()):
+        for *words, a in zip(*C._counted(dealt.filter(pa.compute.equal(dealt["group"], group)), 5).to_pydict().values()):
+            got.append((tuple(w // 1000 for w in words if w), a))
+    want = Counter(tuple(t[i : i + n].tolist()) for t in texts for n in range(2, 6) for i in range(len(t) - n + 1) if t[i : i + n].all())
+    assert sorted(got) == sorted((p, a) for p, a in want.items() if a >= 5)
+
+
 def test_small_and_odd_texts(spark, monkeypatch):
     r = random.Random(4)
     words = ["new", "York", "CITY", "été", "of", "the", "x" * 200, "und", "a-b"]
