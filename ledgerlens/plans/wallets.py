@@ -15,6 +15,7 @@ from ledgerlens.sources.ledger import Ledger, as_ledger
 DEC = "decimal(38,0)"
 MIN_COUNTERPARTIES = 5
 WALLETS_PER_BLOCK = 4_096
+SIGNATURE = [f"bits{i}" for i in range(4)]
 
 
 def _between_wallets(ledger: Ledger, transfers: DataFrame) -> DataFrame:
@@ -23,24 +24,28 @@ def _between_wallets(ledger: Ledger, transfers: DataFrame) -> DataFrame:
     return transfers.where(~frm.isin(own) & ~to.isin(own) & (frm != to))
 
 
-def similar_sets(members: DataFrame, per_block: int = WALLETS_PER_BLOCK, smallest: int = 1) -> DataFrame:
-    """Pairs of sets that share at least a third of all their members: (a, b, shared,
-    size_a, size_b) with a < b, from distinct rows (owner, member).
-
-    Every set keeps only its rarest members as an index: two sets as similar as that
-    have one of those in common.  Pairs that meet there are dropped if their sizes, or what
-    follows the common member, rule the similarity out; the rest are counted exactly.
-    A member that very many sets share, and that is still among their rarest, brings
-    them together block by block.
-    """
-    sizes = members.groupBy("owner").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= smallest)
+def _indexed(members: DataFrame, smallest: int) -> tuple[DataFrame, DataFrame]:
+    """The sets' rows (owner, member, ...), and those of each set's rarest members: two
+    sets that share a third of all their members have one of these in common."""
+    members = written(members, "similar-sets")
+    bit = "pmod(xxhash64(member), 256)"
+    signature = [F.expr(f"bit_xor(if({bit} div 64 = {i}, shiftleft(1L, cast({bit} % 64 as int)), 0L))").alias(name) for i, name in enumerate(SIGNATURE)]
+    sizes = members.groupBy("owner").agg(F.count(F.lit(1)).alias("size"), *signature).where(F.col("size") >= smallest)
     # Any order common to all sets will do; by classes of frequency it stays chunked.
     rarity = members.groupBy("member").agg(F.floor(F.log2(F.count(F.lit(1)))).alias("class"))
     rows = written(members.join(sizes, "owner").join(rarity, "member").withColumn("one", F.lit(1)), "similar-sets")
     placed = so_far(rows, ["class", "member"], F.struct("class", F.substring("member", 1, 1).alias("first")), ["owner"], total={"place": "one"})
     place, size = F.col("place").cast("long"), F.col("size")
-    index = written(placed.where(place <= size - F.ceil(size / 3) + 1).select("owner", "member", "size", (size - place).alias("after")), "similar-sets")
+    index = placed.where(place <= size - F.ceil(size / 3) + 1).select("owner", "member", "size", (size - place).alias("after"), *SIGNATURE)
+    return rows, written(index, "similar-sets")
+
 
+def _likely(index: DataFrame, per_block: int) -> DataFrame:
+    """Pairs (a, b, size_a, size_b) that meet in the index and can be similar enough.
+
+    A signature has a bit for each of 256 classes of members, set if the set has an odd
+    number of them, so two sets differ in at least as many members as bits.
+    """
     # At most one row for every `per_block` rows of the index.
     busy = index.groupBy("member").agg(F.ceil(F.count(F.lit(1)) / per_block).alias("blocks")).where(F.col("blocks") > 1)
     blocks = F.coalesce("blocks", F.lit(1).cast("long"))
@@ -49,18 +54,36 @@ def similar_sets(members: DataFrame, per_block: int = WALLETS_PER_BLOCK, smalles
 
     def side(name: str, row: Column, column: Column) -> DataFrame:
         cut = index.join(F.broadcast(busy), "member", "left").withColumn("i", F.explode(row)).withColumn("j", F.explode(column))
-        return cut.select("member", "i", "j", F.col("owner").alias(name), F.col("size").alias(f"size_{name}"), F.col("after").alias(f"after_{name}"))
+        return cut.select("member", "i", "j", F.col("owner").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("size", "after", *SIGNATURE)))
 
     met = side("a", own, every).join(side("b", every, own), ["member", "i", "j"]).where(F.col("a") < F.col("b"))
     both = F.col("size_a") + F.col("size_b")
-    # A third of the union in common is a quarter of both sizes together.
-    met = met.where(4 * (1 + F.least("after_a", "after_b")) >= both).where(4 * F.least("size_a", "size_b") >= both)
-    pairs = met.select("a", "b", "size_a", "size_b").distinct()
+    # With a third of the union in common, at most half of both sizes together differs.
+    differ = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SIGNATURE)
+    met = met.where((4 * F.least("size_a", "size_b") >= both) & (2 * differ <= both))
+    pairs = met.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("met"), F.least(F.min("after_a"), F.min("after_b")).alias("after"))
+    # Other common members come later in both sets, and are missing in one set's index.
+    beyond = F.ceil(F.greatest("size_a", "size_b") / 3) - 1
+    return pairs.where(4 * (F.col("met") + F.least("after", beyond)) >= both).select("a", "b", "size_a", "size_b")
+
+
+def similar_sets(members: DataFrame, per_block: int = WALLETS_PER_BLOCK, smallest: int = 1) -> DataFrame:
+    """Pairs of sets that share at least a third of all their members: (a, b, shared,
+    size_a, size_b) with a < b, from distinct rows (owner, member).
+
+    Every set keeps only its rarest members as an index: two sets as similar as that
+    have one of those in common.  Pairs that meet there are dropped if their sizes, their
+    signatures, or the number of members they met at and can still share, rule the
+    similarity out; the rest are counted exactly.  A member that very many sets share,
+    and that is still among their rarest, brings them together block by block.
+    """
+    rows, index = _indexed(members, smallest)
+    pairs = _likely(index, per_block)
     swap = F.col("size_a") <= F.col("size_b")
     pairs = pairs.withColumns({"small": F.when(swap, F.col("a")).otherwise(F.col("b")), "large": F.when(swap, F.col("b")).otherwise(F.col("a"))})
     common = pairs.join(rows.select(F.col("owner").alias("small"), "member"), "small").join(rows.select(F.col("owner").alias("large"), "member"), ["large", "member"])
     counted = common.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
-    return counted.where(4 * F.col("shared") >= both).select("a", "b", "shared", "size_a", "size_b")
+    return counted.where(4 * F.col("shared") >= F.col("size_a") + F.col("size_b")).select("a", "b", "shared", "size_a", "size_b")
 
 
 def similar_wallets(spark: SparkSession, source) -> DataFrame:

@@ -25,6 +25,18 @@ def test_similar_sets(spark, per_block):
     assert got == want
 
 
+def test_few_pairs_of_sets_are_counted_in_vain(spark):
+    r = random.Random(5)
+    sets = {i: set(r.sample(range(250), r.randrange(5, 40))) for i in range(200)}
+    sets |= {200 + i: set(r.sample(sorted(sets[i]), len(sets[i]) * 2 // 3)) | {r.randrange(250)} for i in range(50)}
+    rows = [(bytes([k]), bytes([m])) for k, s in sets.items() for m in s]
+    _, index = wallets._indexed(spark.createDataFrame(rows, "owner binary, member binary"), 1)
+    pairs = [(p["a"][0], p["b"][0]) for p in wallets._likely(index, 30).collect()]
+    want = {(a, b) for a, b in combinations(sorted(sets), 2) if 3 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+    assert want <= set(pairs) and len(pairs) == len(set(pairs)) and len(want) >= 50
+    assert len(pairs) < 10 * len(want)  # of 31,125
+
+
 def test_circles_of_three(spark):
     r = random.Random(9)
     edges = {(a, b): r.randrange(1, 99) for a in range(15) for b in range(15) if a != b and (r.random() < 0.3 or a == 0)}
